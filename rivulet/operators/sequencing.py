@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import checkpoint_root
+
 DEFAULT_CHUNK_WIDTH = 1 << 20
 
 
@@ -121,6 +123,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "pos")
     and a table with one count per partition supplies the offsets.  The sorted
     and numbered rows are checkpointed so both passes see the same layout.
     """
+    checkpoint_root(df.sparkSession)
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
