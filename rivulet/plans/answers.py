@@ -336,3 +336,5 @@ SELECT * FROM r WHERE student_id IS NOT NULL AND question_id IS NOT NULL AND rat
 RATING_RMSE_SQL = f"""
 SELECT COUNT(*) AS n, sqrt(avg(power(CAST(rating AS DOUBLE) - 2.0, 2))) AS rmse FROM ({ANSWERS_TO_RATINGS_SQL})
 """
+
+ANSWER_FEED_INGEST_SQL = f"SELECT * FROM ({ANSWERS_SQL})"
