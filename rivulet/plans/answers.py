@@ -293,7 +293,7 @@ FROM c ORDER BY count DESC, grade_id LIMIT 10
 TOP_QUESTIONS_WITH_SUBJECT_SQL = f"""
 WITH a AS ({ANSWERS_SQL}), c AS (
   SELECT question_id, COUNT(*) AS count,
-         arg_min(subject_id, (broker_ts, "partition", "offset")) AS subject_id
+         arg_min_null(subject_id, (broker_ts, "partition", "offset")) AS subject_id
   FROM a WHERE question_id IS NOT NULL GROUP BY question_id
 )
 SELECT CAST(row_number() OVER (ORDER BY count DESC, question_id) AS INTEGER) AS rank, question_id, subject_id, count
@@ -303,7 +303,7 @@ FROM c ORDER BY count DESC, question_id LIMIT 10
 LOWEST_SCORING_STUDENTS_SQL = f"""
 WITH a AS ({ANSWERS_SQL}), c AS (
   SELECT student_id, MIN(score) AS minscore,
-         arg_min(question_id, (score, broker_ts, "partition", "offset")) AS question_id
+         arg_min_null(question_id, (score, broker_ts, "partition", "offset")) AS question_id
   FROM a WHERE student_id IS NOT NULL AND score IS NOT NULL GROUP BY student_id
 )
 SELECT CAST(row_number() OVER (ORDER BY minscore, student_id) AS INTEGER) AS rank, student_id, minscore, question_id

@@ -146,6 +146,6 @@ FROM sale_ticks WHERE category IS NOT NULL GROUP BY category
 PER_WINDOW_FUNCTION_SQL = """
 SELECT category, time_bucket(INTERVAL 1 HOUR, sold_at) AS window_start,
        time_bucket(INTERVAL 1 HOUR, sold_at) + INTERVAL 1 HOUR AS window_end,
-       COUNT(*) AS sales, median(price) AS median_price, arg_max(sale_id, (price, -sale_id)) AS top_sale_id
+       COUNT(*) AS sales, median(price) AS median_price, arg_max_null(sale_id, (price, -sale_id)) AS top_sale_id
 FROM sale_ticks WHERE category IS NOT NULL AND price IS NOT NULL GROUP BY category, window_start
 """

@@ -406,7 +406,7 @@ FROM timed_orders GROUP BY user_id
 """
 
 AGG_FIRST_SQL = """
-SELECT user_id, arg_min(order_id, arrival_seq) AS first_order_id, arg_min(money, arrival_seq) AS first_money
+SELECT user_id, arg_min_null(order_id, arrival_seq) AS first_order_id, arg_min_null(money, arrival_seq) AS first_money
 FROM timed_orders GROUP BY user_id
 """
 
@@ -503,7 +503,7 @@ JOIN_RIGHT_SQL = f"SELECT {_JOIN_SELECT} FROM timed_orders o RIGHT JOIN order_re
 
 ORDER_AUTO_REVIEW_SQL = """
 WITH p AS (
-  SELECT order_id, arg_min(user_id, (event_ms, user_id)) AS user_id, MIN(event_ms) AS created_ms
+  SELECT order_id, arg_min_null(user_id, (event_ms, user_id)) AS user_id, MIN(event_ms) AS created_ms
   FROM timed_orders GROUP BY order_id
 ), d AS (
   SELECT order_id, user_id, created_ms, created_ms + 5000 AS due_ms FROM p

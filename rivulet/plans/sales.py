@@ -165,9 +165,9 @@ WITH sales AS (
   SELECT sale_id, category, price, sold_at, CAST(price AS DECIMAL(18,2)) AS amount
   FROM sale_ticks WHERE category IS NOT NULL AND price IS NOT NULL
 ), one AS (
-  SELECT sale_id, arg_min(category, (sold_at, category, price)) AS category,
-         arg_min(amount, (sold_at, category, price)) AS amount,
-         arg_min(sold_at, (sold_at, category, price)) AS sold_at
+  SELECT sale_id, arg_min_null(category, (sold_at, category, price)) AS category,
+         arg_min_null(amount, (sold_at, category, price)) AS amount,
+         arg_min_null(sold_at, (sold_at, category, price)) AS sold_at
   FROM sales GROUP BY sale_id
 ), dc AS (
   SELECT CAST(timezone('UTC', sold_at) + INTERVAL 8 HOUR AS DATE) AS day, category,

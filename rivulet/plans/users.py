@@ -123,8 +123,8 @@ def retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USER_EVENT_ENRICHMENT_SQL = """
 WITH best AS (
-  SELECT user_id, updated_at, arg_max(user_name, (user_name IS NOT NULL, user_name, user_age IS NOT NULL, user_age)) AS user_name,
-         arg_max(user_age, (user_name IS NOT NULL, user_name, user_age IS NOT NULL, user_age)) AS user_age
+  SELECT user_id, updated_at, arg_max_null(user_name, (user_name IS NOT NULL, user_name, user_age IS NOT NULL, user_age)) AS user_name,
+         arg_max_null(user_age, (user_name IS NOT NULL, user_name, user_age IS NOT NULL, user_age)) AS user_age
   FROM user_profiles GROUP BY user_id, updated_at
 ), m AS (
   SELECT e.*, b.user_name, b.user_age,

@@ -232,7 +232,7 @@ SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS BIGINT) AS pos, wor
 SHARED_RESULT_REPORTS_SQL = f"""
 WITH c AS ({WORD_COUNT_SQL})
 SELECT COUNT(*) AS distinct_words, CAST(SUM(count) AS BIGINT) AS total_tokens,
-       arg_min(word, (-count, word)) AS top_word, MAX(count) AS top_count
+       arg_min_null(word, (-count, word)) AS top_word, MAX(count) AS top_count
 FROM c
 """
 

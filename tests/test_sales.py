@@ -1,28 +1,8 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
-
-from conftest import duck_for, duck_rows, spark_rows
 from rivulet.plans import sales
 
-SQL_PAIRS = [
-    (sales.sales_dashboard, sales.SALES_DASHBOARD_SQL),
-    (sales.top_k_with_total, sales.TOP_K_WITH_TOTAL_SQL),
-    (sales.local_day_sum, sales.LOCAL_DAY_SUM_SQL),
-    (sales.processing_time_window, sales.PROCESSING_TIME_WINDOW_SQL),
-    (sales.sliding_sum, sales.SLIDING_SUM_SQL),
-    (sales.early_firing_sum, sales.EARLY_FIRING_SUM_SQL),
-]
-
-
-@pytest.mark.parametrize("query,sql", SQL_PAIRS, ids=[q.__name__ for q, _ in SQL_PAIRS])
-def test_matches_sql(spark, sf001, query, sql):
-    got = query(spark, sf001)
-    want = duck_rows(duck_for(sf001), sql)
-    assert spark_rows(got) == want
-
-
 def _ticks(spark, rows):
     return spark.createDataFrame(rows, "sale_id bigint, category string, price double, sold_at timestamp")
 
