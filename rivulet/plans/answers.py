@@ -338,3 +338,15 @@ SELECT COUNT(*) AS n, sqrt(avg(power(CAST(rating AS DOUBLE) - 2.0, 2))) AS rmse
 """
 
 ANSWER_FEED_INGEST_SQL = f"SELECT * FROM ({ANSWERS_SQL})"
+
+
+def answer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer records whose payload is not a JSON object, with their topic position."""
+    return quarantined_records(distinct_records(read_table(spark, data_dir, "answer_feed")))
+
+
+ANSWER_QUARANTINE_SQL = """
+SELECT topic, "partition", "offset", key, value, "timestamp"
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM answer_feed)
+WHERE value IS NULL OR NOT json_valid(value) OR json_type(value::JSON) <> 'OBJECT'
+"""

@@ -220,3 +220,23 @@ SELECT topic, "partition", "offset",
        || ', value:' || COALESCE(value, 'null') AS line
 FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM answer_feed)
 """
+
+
+def station_call_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call records that do not parse into typed calls, each with the reason."""
+    return rejected_calls(of_topic(topic_records(spark, data_dir), CALLS_TOPIC))
+
+
+STATION_CALL_REJECTS_SQL = f"""
+WITH r AS ({_TOPIC_SQL.format(topic=CALLS_TOPIC)}), p AS (
+  SELECT "partition", "offset", value, string_split(value, ',') AS f FROM r
+), c AS (
+  SELECT "partition", "offset", value,
+         CASE WHEN value IS NULL THEN 'empty record'
+              WHEN len(f) < 6 THEN 'fewer than six fields'
+              WHEN TRY_CAST(f[5] AS BIGINT) IS NULL THEN 'call time is not an integer'
+              WHEN TRY_CAST(f[6] AS BIGINT) IS NULL THEN 'duration is not an integer' END AS reason
+  FROM p
+)
+SELECT * FROM c WHERE reason IS NOT NULL
+"""
