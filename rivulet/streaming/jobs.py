@@ -27,6 +27,7 @@ from rivulet.streaming.runner import (
     run_available_now,
     snapshot_writer,
     table_stream,
+    with_batch,
 )
 
 MONEY = "decimal(18,2)"
@@ -42,9 +43,33 @@ def distinct_stream_records(records: DataFrame, replay_horizon: str = "1 hour")
 
 
 def word_count_stream(docs: DataFrame, out: str, checkpoint: str):
-    """Cumulative word counts of a document stream; the full table is written every trigger."""
+    """Cumulative word counts of a document stream.
+
+    Each trigger writes only the words whose count changed, with their new
+    totals (update mode), so a trigger costs what arrived rather than the
+    whole vocabulary.  ``read_word_counts`` folds the batches back into one
+    table: a word's count is the one from the newest batch that touched it.
+    """
     counts = words.count_words(words.document_lines(docs))
-    return run_available_now(counts, checkpoint, snapshot_writer(out), output_mode="complete", name=None)
+    return run_available_now(counts, checkpoint, snapshot_writer(out, with_batch), output_mode="update")
+
+
+WORD_COUNT_SCHEMA = "word string, count bigint, batch_id bigint"
+
+
+def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The current count of every word seen so far, from the per-batch updates under ``out``."""
+    updates = all_batches(spark, out, spark.createDataFrame([], WORD_COUNT_SCHEMA).schema)
+    return updates.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+
+
+def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the word-count stream over the documents table and return the counts after the last trigger."""
+    from rivulet.session import run_folder
+
+    out, checkpoint = run_folder(spark, "word-counts"), run_folder(spark, "word-counts-ckpt")
+    word_count_stream(table_stream(spark, data_dir, "documents"), out, checkpoint)
+    return read_word_counts(spark, out)
 
 
 def station_count_stream(records: DataFrame, out: str, checkpoint: str):

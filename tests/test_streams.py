@@ -52,7 +52,7 @@ def test_word_count_stream_survives_restart(spark, sf001, run_dir):
     jobs.word_count_stream(folder_stream(spark, src, docs.schema), out, ckpt)
     _split_into_files(second, src, "doc_id", 2)
     jobs.word_count_stream(folder_stream(spark, src, docs.schema), out, ckpt)
-    got = latest_snapshot(spark, out)
+    got = jobs.read_word_counts(spark, out)
     assert spark_rows(got) == spark_rows(words.word_count(spark, sf001))
 
 
@@ -106,3 +106,9 @@ def test_sales_board_stream_matches_batch(spark, sf001, run_dir):
     jobs.sales_board_stream(folder_stream(spark, src, ticks.schema), out, ckpt, delay="4 days")
     got = jobs.read_board(spark, out)
     assert spark_rows(got) == spark_rows(sales.sales_dashboard(spark, sf001))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_word_count_equals_batch(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert spark_rows(jobs.stream_word_count(spark, data_dir)) == spark_rows(words.word_count(spark, data_dir))
