@@ -1,0 +1,175 @@
+"""Stream forms that keep per-key state with event-time timers.
+
+``auto_review_stream`` is the live form of ``plans.orders.unreviewed_orders``:
+every order keeps one pending deadline (``created + interval``) in keyed
+state, a review inside the deadline settles it, and an event-time timer
+emits the default review once the watermark passes the deadline.  State for
+an order is dropped when its deadline passes, so the state holds only
+orders whose deadline is still ahead of the watermark (plus reviews that
+arrived before their order, until they can no longer match one).
+
+Orders and reviews travel as one stream keyed by ``order_id`` so that one
+task sees both sides of an order; the watermark comes from order creation
+times only, as in the batch form where the latest order time is the clock.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from rivulet.streaming.runner import all_batches, batch_path, run_available_now
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+REVIEW_OUTPUT = "order_id string, user_id bigint, created_ms bigint, due_ms bigint"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keyed state with timers needs the RocksDB state store; select it unless one is configured.
+
+    A query records its provider in its checkpoint, so queries already
+    running from an older checkpoint keep theirs.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
+class ReviewDeadline(StatefulProcessor):
+    """Per order: the pending deadline, reviews seen before the order, and one timer per deadline.
+
+    An order is taken when its deadline is still ahead of the watermark; a
+    copy delivered again later finds the pending entry (or, once the
+    deadline has passed, is behind the watermark) and is not counted twice.
+    """
+
+    def __init__(self, interval_ms: int):
+        self.interval_ms = interval_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getValueState("pending", "user_id long, created_ms long, due_ms long, settled boolean")
+        self.early_reviews = handle.getListState("early_reviews", "review_ms long")
+
+    def _stored_reviews(self) -> list[int]:
+        if not self.early_reviews.exists():
+            return []
+        return [int(r[0]) for r in self.early_reviews.get()]
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        wm = timerValues.getCurrentWatermarkInMs()
+        batch = pd.concat(list(rows), ignore_index=True)
+        orders = batch[batch["kind"] == "order"]
+        review_times = [int(t) for t in batch.loc[batch["kind"] == "review", "t_ms"].dropna()]
+
+        state = self.pending.get() if self.pending.exists() else None
+        taken = orders[orders["t_ms"].notna() & (orders["t_ms"] + self.interval_ms > wm)]
+        if len(taken):
+            first = taken.sort_values("t_ms", kind="stable").iloc[0]
+            created = int(first["t_ms"])
+            user = None if pd.isna(first["user_id"]) else int(first["user_id"])
+            if state is None:
+                state = (user, created, created + self.interval_ms, False)
+                self.handle.registerTimer(state[2])
+            elif not state[3] and created < state[1]:
+                self.handle.deleteTimer(state[2])
+                state = (user, created, created + self.interval_ms, False)
+                self.handle.registerTimer(state[2])
+
+        if state is None:
+            keep = [t for t in review_times if t + self.interval_ms > wm]
+            if keep:
+                self.early_reviews.appendList([(t,) for t in keep])
+                for t in set(keep):
+                    self.handle.registerTimer(t + self.interval_ms)
+            return iter([])
+
+        if not state[3]:
+            seen = self._stored_reviews() + review_times
+            if any(state[1] <= t <= state[2] for t in seen):
+                state = (state[0], state[1], state[2], True)
+        self.early_reviews.clear()
+        self.pending.update(state)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        wm = timerValues.getCurrentWatermarkInMs()
+        out = []
+        if self.pending.exists():
+            user, created, due, settled = self.pending.get()
+            if due <= wm:
+                if not settled:
+                    out.append(pd.DataFrame({"order_id": [key[0]], "user_id": [user], "created_ms": [created], "due_ms": [due]}))
+                self.pending.clear()
+        stored = self._stored_reviews()
+        if stored:
+            keep = [t for t in stored if t + self.interval_ms > wm]
+            self.early_reviews.clear()
+            if keep:
+                self.early_reviews.put([(t,) for t in keep])
+        return iter(out)
+
+    def close(self) -> None:
+        pass
+
+
+def review_events(orders: DataFrame, reviews: DataFrame, delay: str) -> DataFrame:
+    """Orders (watermarked on creation time) and reviews as one stream of ``(order_id, kind, user_id, t_ms)``."""
+    order_events = orders.select(
+        "order_id",
+        F.lit("order").alias("kind"),
+        F.col("user_id").cast("bigint").alias("user_id"),
+        F.col("event_ms").cast("bigint").alias("t_ms"),
+        F.timestamp_millis("event_ms").alias("event_time"),
+    ).withWatermark("event_time", delay)
+    review_rows = reviews.where(F.col("order_id").isNotNull() & F.col("review_ms").isNotNull()).select(
+        "order_id",
+        F.lit("review").alias("kind"),
+        F.lit(None).cast("bigint").alias("user_id"),
+        F.col("review_ms").cast("bigint").alias("t_ms"),
+        F.timestamp_millis("review_ms").alias("event_time"),
+    )
+    return order_events.unionByName(review_rows)
+
+
+def auto_reviews(events: DataFrame, interval_ms: int = 5000) -> DataFrame:
+    """Orders whose deadline passed unreviewed, each emitted once, when the watermark passes it."""
+    return events.groupBy("order_id").transformWithStateInPandas(
+        statefulProcessor=ReviewDeadline(interval_ms),
+        outputStructType=REVIEW_OUTPUT,
+        outputMode="Append",
+        timeMode="EventTime",
+    )
+
+
+def auto_review_stream(
+    orders: DataFrame,
+    reviews: DataFrame,
+    out: str,
+    checkpoint: str,
+    interval_ms: int = 5000,
+    delay: str = "0 seconds",
+):
+    """Run the review deadline over order and review streams; each batch's auto-reviews go to its own folder.
+
+    ``delay`` bounds how far behind the latest order an order or review may
+    arrive and still count; a review arriving after its order's deadline
+    has fired does not retract the auto-review.
+    """
+    use_rocksdb_state(orders.sparkSession)
+    result = auto_reviews(review_events(orders, reviews, delay), interval_ms)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_path(out, batch_id))
+
+    return run_available_now(result, checkpoint, write, output_mode="append")
+
+
+def read_auto_reviews(spark: SparkSession, out: str) -> DataFrame:
+    return all_batches(spark, out, spark.createDataFrame([], REVIEW_OUTPUT).schema)

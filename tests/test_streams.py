@@ -112,3 +112,37 @@ def test_sales_board_stream_matches_batch(spark, sf001, run_dir):
 def test_stream_word_count_equals_batch(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     assert spark_rows(jobs.stream_word_count(spark, data_dir)) == spark_rows(words.word_count(spark, data_dir))
+
+
+def _time_slices(spark, folder_by_table, cuts):
+    """Land, for each time range between ``cuts``, the matching rows of every table in its folder."""
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        for df, col, folder in folder_by_table:
+            part = df
+            if lo is not None:
+                part = part.where(F.col(col) > lo)
+            if hi is not None:
+                part = part.where(F.col(col) <= hi)
+            part.coalesce(1).write.mode("append").parquet(folder)
+        yield
+
+
+def test_auto_review_stream_matches_batch(spark, sf001, run_dir):
+    from rivulet.plans import orders
+    from rivulet.streaming import stateful
+
+    orders_df, reviews_df = orders.orders(spark, sf001), orders.reviews(spark, sf001)
+    cuts = orders_df.agg(F.percentile_approx("event_ms", [0.3, 0.6], 100000)).first()[0]
+    osrc, rsrc, out, ckpt = (os.path.join(run_dir, n) for n in ("orders", "reviews", "out", "ckpt"))
+    tables = [(orders_df, "event_ms", osrc), (reviews_df, "review_ms", rsrc)]
+    for _ in _time_slices(spark, tables, cuts):
+        stateful.auto_review_stream(
+            folder_stream(spark, osrc, orders_df.schema, None),
+            folder_stream(spark, rsrc, reviews_df.schema, None),
+            out,
+            ckpt,
+        )
+    got = stateful.read_auto_reviews(spark, out)
+    assert got.count() > 0
+    assert spark_rows(got) == spark_rows(orders.order_auto_review(spark, sf001))
