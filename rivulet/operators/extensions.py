@@ -161,17 +161,29 @@ def apply_per_window(
     size: str,
     fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame],
     schema: StructType | str,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Call ``fn(key, window_start, window_end, rows)`` for every key and tumbling time window.
 
     Rows are grouped by key and window, so one call holds one window of one
-    key, never a key's whole history.
+    key, never a key's whole history.  ``columns`` names the row columns
+    ``fn`` reads (default: all); the rest are pruned at the scan and never
+    cross into Python.
     """
     ship_package(df.sparkSession)
     keys = list(keys)
-    w = df.withColumn("_w", F.window(time_col, size)).select(
-        "*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")
-    ).drop("_w")
+    kept = [c for c in (df.columns if columns is None else columns) if c not in keys]
+    w = df.select(
+        *keys,
+        *kept,
+        F.window(time_col, size).start.alias("window_start"),
+        F.window(time_col, size).end.alias("window_end"),
+    )
+    # Python work per group is CPU-bound even when the shuffled bytes are few, so the
+    # groups are spread over the configured partition count rather than letting
+    # adaptive coalescing fold them into a handful of tasks.  This is the only shuffle.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    w = w.repartition(parts, *keys, "window_start")
 
     def call(pdf: pd.DataFrame) -> pd.DataFrame:
         key = tuple(pdf[k].iloc[0] for k in keys)

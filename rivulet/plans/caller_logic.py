@@ -135,7 +135,9 @@ def per_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
         "category string, window_start timestamp, window_end timestamp, sales bigint, "
         "median_price double, top_sale_id bigint"
     )
-    return apply_per_window(ticks, ["category"], "sold_at", "1 hour", _window_summary, schema)
+    return apply_per_window(
+        ticks, ["category"], "sold_at", "1 hour", _window_summary, schema, columns=["sale_id", "price"]
+    )
 
 
 MERGEABLE_AGGREGATE_SQL = """

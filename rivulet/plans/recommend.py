@@ -34,7 +34,10 @@ def ratings_with_split(spark: SparkSession, data_dir: str, seed: int = 11) -> Da
     return hash_split(to_ratings(load_answers(spark, data_dir)), ["partition", "offset"], 0.2, seed)
 
 
-def als_estimator(rank: int = 20, iterations: int = 15, reg: float = 0.09, seed: int = 11) -> ALS:
+def als_estimator(
+    rank: int = 20, iterations: int = 15, reg: float = 0.09, seed: int = 11, blocks: int = 10
+) -> ALS:
+    """The explicit-feedback estimator; ``blocks`` user and item factor blocks set its task count."""
     return ALS(
         rank=rank,
         maxIter=iterations,
@@ -46,6 +49,8 @@ def als_estimator(rank: int = 20, iterations: int = 15, reg: float = 0.09, seed:
         implicitPrefs=False,
         seed=seed,
         checkpointInterval=5,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
 
 
@@ -105,6 +110,8 @@ def train(ratings: DataFrame, **params) -> CenteredModel:
     rows = _als_input(ratings)
     offset = rows.agg(F.avg("rating")).first()[0] or 0.0
     centred = rows.withColumn("rating", (F.col("rating") - F.lit(offset)).cast("float"))
+    # One factor block per task slot, so each iteration spreads over the whole cluster.
+    params.setdefault("blocks", max(10, ratings.sparkSession.sparkContext.defaultParallelism))
     return CenteredModel(als_estimator(**params).fit(centred), offset)
 
 
