@@ -26,7 +26,10 @@ def _col(c: Column | str) -> Column:
 def jvm_split(c: Column | str, delimiter_regex: str) -> Column:
     """Split like ``java.lang.String.split(regex)``; null stays null."""
     s = _col(c)
-    stripped = F.regexp_replace(s, f"(?:{delimiter_regex})+$", "")
+    # A delimiter that already ends in '+' is not wrapped in another '+': nested
+    # quantifiers backtrack exponentially on long delimiter runs.
+    run = delimiter_regex if delimiter_regex.endswith("+") else f"(?:{delimiter_regex})+"
+    stripped = F.regexp_replace(s, f"(?:{run})$", "")
     return (
         F.when(s == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -40,8 +43,20 @@ def split_on_space(c: Column | str) -> Column:
 
 
 def split_on_whitespace(c: Column | str) -> Column:
-    r"""Tokens of a line split on runs of ``\s`` (space, tab, LF, VT, FF, CR)."""
-    return jvm_split(c, r"\s+")
+    r"""Tokens of a line split on runs of ``\s`` (space, tab, LF, VT, FF, CR).
+
+    Same result as ``jvm_split(c, r"\s+")``, computed with one regex pass: the
+    tokens are the runs of non-space characters, preceded by an empty token
+    when the line starts with white space.
+    """
+    s = _col(c)
+    runs = F.regexp_extract_all(s, F.lit(r"\S+"), 0)
+    return (
+        F.when(s == "", F.array(F.lit("")))
+        .when(F.size(runs) == 0, F.array().cast("array<string>"))
+        .when(s.rlike(r"^\s"), F.concat(F.array(F.lit("")), runs))
+        .otherwise(runs)
+    )
 
 
 def split_lines(c: Column | str) -> Column:
