@@ -38,8 +38,18 @@ def jvm_split(c: Column | str, delimiter_regex: str) -> Column:
 
 
 def split_on_space(c: Column | str) -> Column:
-    """Tokens of a line split on the single space character."""
-    return jvm_split(c, " ")
+    """Tokens of a line split on the single space character.
+
+    Same result as ``jvm_split(c, " ")``; ``rtrim`` drops exactly the trailing
+    spaces, so no regular expression runs before the split.
+    """
+    s = _col(c)
+    stripped = F.rtrim(s)
+    return (
+        F.when(s == "", F.array(F.lit("")))
+        .when(stripped == "", F.array().cast("array<string>"))
+        .otherwise(F.split(stripped, " "))
+    )
 
 
 def split_on_whitespace(c: Column | str) -> Column:
