@@ -1,4 +1,4 @@
-"""Relational building blocks: ranking, de-duplication, keyed aggregates and guarded broadcasts."""
+"""Relational building blocks: ranking, de-duplication, keyed aggregates, guarded broadcasts and scan spreading."""
 
 from __future__ import annotations
 
@@ -62,3 +62,16 @@ def exact_money(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
     """A price as an exact decimal with two places, ready to be summed without rounding drift."""
     col = F.col(c) if isinstance(c, str) else c
     return col.cast(f"decimal({precision},{scale})")
+
+
+def spread_over_slots(df: DataFrame) -> DataFrame:
+    """Deal the rows of a scan over every task slot when it arrives in fewer splits than slots.
+
+    A table stored as a few large row groups is read by a few tasks, and
+    per-row work on it (splitting text, parsing lines) would run on that many
+    cores.  Such an input is dealt round-robin to all slots first.  A large
+    table already arrives in many splits and is returned unchanged, so no
+    shuffle is added where the data is big.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
