@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,12 +108,18 @@ class CenteredModel:
 def train(ratings: DataFrame, **params) -> CenteredModel:
     """Fit explicit-feedback ALS to (student_id, question_id, rating) rows, centred on their mean."""
     checkpoint_root(ratings.sparkSession)
-    rows = _als_input(ratings)
-    offset = rows.agg(F.avg("rating")).first()[0] or 0.0
-    centred = rows.withColumn("rating", (F.col("rating") - F.lit(offset)).cast("float"))
-    # One factor block per task slot, so each iteration spreads over the whole cluster.
-    params.setdefault("blocks", max(10, ratings.sparkSession.sparkContext.defaultParallelism))
-    return CenteredModel(als_estimator(**params).fit(centred), offset)
+    # ALS passes over its input several times while it builds the factor blocks; the
+    # three narrow columns are kept (spilling to disk when memory is short) for the fit
+    # only, so the upstream decoding runs once.
+    rows = _als_input(ratings).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        offset = rows.agg(F.avg("rating")).first()[0] or 0.0
+        centred = rows.withColumn("rating", (F.col("rating") - F.lit(offset)).cast("float"))
+        # One factor block per task slot, so each iteration spreads over the whole cluster.
+        params.setdefault("blocks", max(10, ratings.sparkSession.sparkContext.defaultParallelism))
+        return CenteredModel(als_estimator(**params).fit(centred), offset)
+    finally:
+        rows.unpersist()
 
 
 def predict(model: CenteredModel, rows: DataFrame) -> DataFrame:
@@ -231,11 +238,19 @@ def publish(
 
 
 def train_and_publish(spark: SparkSession, data_dir: str, registry: str, gate: float = RMSE_GATE) -> DataFrame:
-    """The whole model job; one summary row."""
-    rated, train_rows, test_rows, model = _trained(spark, data_dir)
-    counts = rated.groupBy("split").count().collect()
-    n = {r["split"]: r["count"] for r in counts}
-    scored = rmse(predict(model, test_rows)).first()
+    """The whole model job; one summary row.
+
+    The split ratings feed the counts, the fit and the test scoring, so they
+    are kept for the length of the job and released before it returns.
+    """
+    rated = ratings_with_split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = {r["split"]: r["count"] for r in rated.groupBy("split").count().collect()}
+        test_rows = rated.where(F.col("split") == "test")
+        model = train(rated.where(F.col("split") == "train"))
+        scored = rmse(predict(model, test_rows)).first()
+    finally:
+        rated.unpersist()
     n_scored, error = scored["n"], scored["rmse"]
     ok = passes_gate(n_scored, error, gate)
     version = publish(spark, model, registry, error) if ok else None
