@@ -90,6 +90,35 @@ def station_call_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_minute_counts(parse_calls(of_topic(topic_records(spark, data_dir), CALLS_TOPIC)))
 
 
+def station_hour_success(calls: DataFrame) -> DataFrame:
+    """Per station and hour of call time: calls, successes, success share and mean talk time.
+
+    Talk time is averaged over successful calls only (other calls last 0 ms);
+    it is null for an hour without a success.  Map-side partial aggregation
+    keeps a busy station to one row per task before the shuffle.
+    """
+    hour = F.col("call_time_ms") - F.pmod(F.col("call_time_ms"), F.lit(3_600_000))
+    ok = F.col("status") == "success"
+    agg = calls.groupBy("station_id", hour.alias("h")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(ok).alias("successes"),
+        F.avg(F.when(ok, F.col("duration_ms"))).alias("avg_talk_ms"),
+    )
+    return agg.select(
+        "station_id",
+        F.timestamp_millis("h").alias("hour_start"),
+        "calls",
+        "successes",
+        (F.col("successes") / F.col("calls")).alias("success_rate"),
+        "avg_talk_ms",
+    )
+
+
+def station_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly success share and mean talk time of every station, from the parsed call log."""
+    return station_hour_success(parse_calls(of_topic(topic_records(spark, data_dir), CALLS_TOPIC)))
+
+
 def station_of(value: Column) -> Column:
     """The station id: text before the first ',' (the whole value when there is none)."""
     return F.substring_index(value, ",", 1)
@@ -240,3 +269,18 @@ WITH r AS ({_TOPIC_SQL.format(topic=CALLS_TOPIC)}), p AS (
 )
 SELECT * FROM c WHERE reason IS NOT NULL
 """
+
+
+STATION_SUCCESS_RATE_SQL = f"""
+WITH r AS ({_TOPIC_SQL.format(topic=CALLS_TOPIC)}), p AS (
+  SELECT string_split(value, ',') AS f FROM r WHERE value IS NOT NULL
+), v AS (
+  SELECT f[1] AS station_id, f[4] AS status, TRY_CAST(f[5] AS BIGINT) AS t, TRY_CAST(f[6] AS BIGINT) AS d
+  FROM p WHERE len(f) >= 6
+)
+SELECT station_id, make_timestamp((t - (t % 3600000)) * 1000) AS hour_start, COUNT(*) AS calls,
+       COUNT(*) FILTER (WHERE status = 'success') AS successes,
+       COUNT(*) FILTER (WHERE status = 'success') / COUNT(*) AS success_rate,
+       AVG(d) FILTER (WHERE status = 'success') AS avg_talk_ms
+FROM v WHERE t IS NOT NULL AND d IS NOT NULL GROUP BY station_id, t - (t % 3600000)
+"""

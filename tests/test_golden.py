@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import normalized_tokens, score_band, split_on_space
-from rivulet.plans import answers, goods, orders, users, words
+from rivulet.plans import answers, goods, orders, topics, users, words
 from rivulet.sources import jdbc
+from rivulet.sources.broker import RECORD_SCHEMA, of_topic
 
 ORDER_SCHEMA = "arrival_seq bigint, order_id string, user_id bigint, money int, event_ms bigint"
 
@@ -162,3 +163,31 @@ def test_key_range_filters_as_well_as_splits(spark):
 def test_typed_query_quotes_reserved_names():
     q = jdbc.typed_query("t", [("id", "BIGINT"), ("group", "INT")], "id")
     assert q == 'SELECT CAST("id" AS BIGINT) AS "id", CAST("group" AS INT) AS "group" FROM t ORDER BY "id"'
+
+
+def test_station_hour_success(spark):
+    # Made-up call lines: stationId,caller,callee,status,callTimeMs,durationMs.
+    hour = 3_600_000
+    values = [
+        (1, f"s1,a,b,success,{hour + 10},4000"),
+        (2, f"s1,a,c,fail,{hour + 20},0"),
+        (2, f"s1,a,c,fail,{hour + 20},0"),  # replayed copy of offset 2
+        (3, f"s1,a,d,success,{2 * hour - 1},2000"),
+        (4, f"s1,a,e,SUCCESS,{2 * hour},3000"),  # next hour; upper case is not a success
+        (5, "s2,a,b,busy,100,0"),
+        (6, "s2,a,b,success,200,n/a"),  # duration is not an integer
+        (7, "s2,a,b,success"),  # too few fields
+        (8, None),
+    ]
+    rows = [("station_calls", 0, off, None, v, None) for off, v in values]
+    records = spark.createDataFrame(rows, RECORD_SCHEMA)
+    got = {
+        (r["station_id"], r["hour_start"]): (r["calls"], r["successes"], r["success_rate"], r["avg_talk_ms"])
+        for r in topics.station_hour_success(topics.parse_calls(of_topic(records, "station_calls"))).collect()
+    }
+    start = dt.datetime(1970, 1, 1)
+    assert got == {
+        ("s1", start + dt.timedelta(hours=1)): (3, 2, 2 / 3, 3000.0),
+        ("s1", start + dt.timedelta(hours=2)): (1, 0, 0.0, None),
+        ("s2", start): (1, 0, 0.0, None),
+    }
