@@ -384,6 +384,59 @@ def order_auto_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return unreviewed_orders(orders(spark, data_dir), reviews(spark, data_dir))
 
 
+def review_latency_by_user(
+    orders_df: DataFrame, reviews_df: DataFrame, interval_ms: int = 5000, accuracy: int = 10_000
+) -> DataFrame:
+    """Per user, how long after creation their orders get their first review.
+
+    An order counts from its first delivery (earliest creation time); its
+    first review is the earliest review at or after that time, so edits and
+    reviews of unknown orders do not count.  Per user: reviewed orders, the
+    exact minimum, maximum and mean latency, the share reviewed within
+    ``interval_ms`` (the auto-review deadline), and the median and 90th
+    percentile from a mergeable quantile sketch (rank error about
+    1/``accuracy``), which keeps a user with a large share of all orders to
+    bounded state per task.
+    """
+    first = F.min(F.struct("event_ms", "user_id")).alias("f")
+    created = orders_df.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(first).select(
+        "order_id", F.col("f.user_id").alias("user_id"), F.col("f.event_ms").alias("created_ms")
+    )
+    r = reviews_df.select(F.col("order_id").alias("r_order_id"), "review_ms")
+    after = (created["order_id"] == r["r_order_id"]) & (r["review_ms"] >= created["created_ms"])
+    # Both sides meet on order_id, so the per-order minimum reuses the join's partitioning.
+    latency = (
+        created.join(r, after, "inner")
+        .groupBy("order_id", "user_id", "created_ms")
+        .agg(F.min("review_ms").alias("first_review_ms"))
+        .select("user_id", (F.col("first_review_ms") - F.col("created_ms")).alias("latency_ms"))
+    )
+    q = F.percentile_approx("latency_ms", [0.5, 0.9], accuracy)
+    per_user = latency.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("reviewed_orders"),
+        F.min("latency_ms").alias("min_latency_ms"),
+        q.alias("q"),
+        F.max("latency_ms").alias("max_latency_ms"),
+        F.avg("latency_ms").alias("avg_latency_ms"),
+        F.avg((F.col("latency_ms") <= interval_ms).cast("double")).alias("within_deadline_share"),
+    )
+    return per_user.select(
+        "user_id",
+        "reviewed_orders",
+        "min_latency_ms",
+        F.col("q")[0].alias("median_latency_ms"),
+        F.col("q")[1].alias("p90_latency_ms"),
+        "max_latency_ms",
+        "avg_latency_ms",
+        "within_deadline_share",
+    )
+
+
+def order_review_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the time from order creation to first review, to tune the auto-review deadline."""
+    return review_latency_by_user(orders(spark, data_dir), reviews(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Oracle SQL
 

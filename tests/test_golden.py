@@ -1,11 +1,13 @@
-"""Small hand-built inputs with known answers, one per rule that is easy to get wrong."""
+"""Small hand-built inputs with known answers, one per rule that is easy to get wrong, and brute-force checks."""
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
+from conftest import duck_for
 from rivulet.functions.text import normalized_tokens, score_band, split_on_space
 from rivulet.plans import answers, goods, orders, topics, users, words
 from rivulet.sources import jdbc
@@ -191,3 +193,96 @@ def test_station_hour_success(spark):
         ("s1", start + dt.timedelta(hours=2)): (1, 0, 0.0, None),
         ("s2", start): (1, 0, 0.0, None),
     }
+
+
+def _rank_quantile(values, p):
+    """Smallest value with at least a share ``p`` of the values at or below it."""
+    v = sorted(values)
+    return v[max(0, math.ceil(p * len(v)) - 1)]
+
+
+def test_review_latency_by_user_matches_brute_force(spark):
+    # Made-up orders: (arrival_seq, order_id, user_id, money, event_ms).
+    order_rows = [
+        (1, "o1", 1, 10, 1_000),
+        (2, "o2", 1, 10, 2_000),
+        (3, "o3", 1, 10, 3_000),
+        (4, "o1", 9, 10, 1_500),  # second delivery: the earlier one names the user
+        (5, "o4", 2, None, 4_000),
+        (6, "o5", 2, 10, 5_000),  # never reviewed
+        (7, None, 3, 10, 6_000),
+    ]
+    # Made-up reviews: (review_id, order_id, user_id, review_ms, rating, comment).
+    review_rows = [
+        (1, "o1", 1, 1_200, 5, None),
+        (2, "o1", 1, 9_000, 4, "edited later"),
+        (3, "o2", 1, 1_900, 5, None),  # before creation, ignored
+        (4, "o2", 1, 8_500, 5, None),
+        (5, "o3", 1, 3_000, 5, None),
+        (6, "o4", 2, 4_700, 3, None),
+        (7, "ghost", 4, 5_000, 1, None),  # review of an unknown order
+    ]
+    got = {
+        r["user_id"]: tuple(r[1:])
+        for r in orders.review_latency_by_user(
+            _orders(spark, order_rows),
+            spark.createDataFrame(
+                review_rows,
+                "review_id bigint, order_id string, user_id bigint, review_ms bigint, rating int, comment string",
+            ),
+        ).collect()
+    }
+    created, owner = {}, {}
+    for _seq, oid, uid, _money, ms in order_rows:
+        if oid is not None and (oid not in created or (ms, uid) < (created[oid], owner[oid])):
+            created[oid], owner[oid] = ms, uid
+    latencies = {}
+    for oid in created:
+        after = [ms for _rid, roid, _u, ms, _r, _c in review_rows if roid == oid and ms >= created[oid]]
+        if after:
+            latencies.setdefault(owner[oid], []).append(min(after) - created[oid])
+    want = {
+        uid: (
+            len(v),
+            min(v),
+            _rank_quantile(v, 0.5),
+            _rank_quantile(v, 0.9),
+            max(v),
+            sum(v) / len(v),
+            sum(x <= 5000 for x in v) / len(v),
+        )
+        for uid, v in latencies.items()
+    }
+    assert want == {1: (3, 0, 200, 6500, 6500, 6700 / 3, 2 / 3), 2: (1, 700, 700, 700, 700, 700.0, 1.0)}
+    assert got == want
+
+
+# Exact per-user latency figures, and every latency per user for checking the sketch quantiles.
+REVIEW_LATENCY_SQL = """
+WITH c AS (
+  SELECT order_id, arg_min_null(user_id, (event_ms, user_id)) AS user_id, MIN(event_ms) AS created_ms
+  FROM timed_orders WHERE order_id IS NOT NULL GROUP BY order_id
+), l AS (
+  SELECT c.user_id, MIN(r.review_ms) - c.created_ms AS latency_ms
+  FROM c JOIN order_reviews r ON r.order_id = c.order_id AND r.review_ms >= c.created_ms
+  GROUP BY c.order_id, c.user_id, c.created_ms
+)
+SELECT user_id, COUNT(*), MIN(latency_ms), MAX(latency_ms), AVG(latency_ms),
+       AVG(CASE WHEN latency_ms <= 5000 THEN 1.0 ELSE 0.0 END), list(latency_ms ORDER BY latency_ms)
+FROM l GROUP BY user_id
+"""
+
+
+def test_review_latency_on_tables(spark, sf001):
+    got = {r["user_id"]: r for r in orders.order_review_latency(spark, sf001).collect()}
+    want = duck_for(sf001).execute(REVIEW_LATENCY_SQL).fetchall()
+    assert len(got) == len(want) > 0
+    for uid, n, lo, hi, avg, share, values in want:
+        g = got[uid]
+        assert (g["reviewed_orders"], g["min_latency_ms"], g["max_latency_ms"]) == (n, lo, hi)
+        assert math.isclose(g["avg_latency_ms"], avg, rel_tol=1e-9)
+        assert math.isclose(g["within_deadline_share"], float(share), rel_tol=1e-9)
+        for p, col in [(0.5, "median_latency_ms"), (0.9, "p90_latency_ms")]:
+            rank = math.ceil(p * n) - 1
+            window = values[max(0, rank - 1) : rank + 2]
+            assert g[col] in window
