@@ -26,28 +26,30 @@ from rivulet.llm.pieces import LETTER, NUMBER, OTHER, PATTERN, SPACE, splitter
 from rivulet.session import ship_package
 from rivulet.tables import read_table
 
-REMEMBERED = 400_000  # words whose ids a worker keeps
+REMEMBERED = 1_100_000  # words whose ids a worker keeps
 LONG_PIECE = 300  # bytes; the query keeps every state of a word, which would grow with the square of its length
 WORDS_AT_ONCE = 40_000
 
+# The session has one thread, so aggregation meets the tokens of a word in the order of the inner query.
 ENCODE_WORDS_SQL = """
 WITH RECURSIVE step AS (
-  SELECT 0 AS turn, word, pos, pos + 1 AS next_pos, id FROM first_tokens
+  SELECT 0 AS turn, word, pos, pos + 1 AS next_pos, id, false AS done FROM first_tokens
   UNION ALL
   SELECT turn + 1, s.word, pos, CASE WHEN pos = pair_pos THEN after_pair ELSE next_pos END,
-         CASE WHEN pos = pair_pos THEN merged ELSE id END
-  FROM step s JOIN (
+         CASE WHEN pos = pair_pos THEN merged ELSE id END, pair_pos IS NULL
+  FROM step s LEFT JOIN (
     SELECT a.word, min(merged) AS merged, min(merged::BIGINT << 32 | a.pos) & 4294967295 AS pair_pos,
            arg_min(b.pos, merged::BIGINT << 32 | a.pos) AS second_pos,
            arg_min(b.next_pos, merged::BIGINT << 32 | a.pos) AS after_pair
     FROM step a JOIN step b ON a.word = b.word AND a.next_pos = b.pos
     JOIN merges ON a.id = left_id AND b.id = right_id
     GROUP BY a.word
-  ) pair ON s.word = pair.word AND pos <> second_pos
+  ) pair ON s.word = pair.word
+  WHERE NOT done AND pos IS DISTINCT FROM second_pos
 )
-SELECT word, string_agg(id, ' ' ORDER BY pos) AS ids, string_agg(bytes, '' ORDER BY pos) AS decoded
-FROM step JOIN (SELECT word, max(turn) AS turn FROM step GROUP BY word) USING (word, turn) JOIN vocabulary USING (id)
-GROUP BY word ORDER BY word
+SELECT word, string_agg(id, ' ') AS ids, string_agg(bytes, '') AS decoded
+FROM (SELECT word, id, bytes FROM step JOIN vocabulary USING (id) WHERE done ORDER BY word, pos)
+GROUP BY word
 """
 
 
@@ -108,7 +110,7 @@ class WordEncoder:
             kept = used & self.ids.keys()
             self.ids = {w: self.ids[w] for w in kept}
             self.decoded = {w: self.decoded[w] for w in kept}
-        new = sorted(used - self.ids.keys())
+        new = used - self.ids.keys()
         for word in [w for w in new if len(w) > LONG_PIECE // 4 and len(w.encode()) > LONG_PIECE]:
             ids = self.whole.encode_ordinary(word)
             self.ids[word], self.decoded[word] = " ".join(map(str, ids)), b"".join([self.tokens[i] for i in ids])
@@ -124,7 +126,7 @@ def _encoder(vocabulary: tuple[tuple[bytes, int], ...]) -> WordEncoder:
     return WordEncoder(dict(vocabulary))
 
 
-def _in_portions(texts: list[str], most: int = 4_000_000) -> Iterator[list[str]]:
+def _in_portions(texts: list[str], most: int = 2_000_000) -> Iterator[list[str]]:
     """Consecutive texts of about ``most`` characters together."""
     portion, size = [], 0
     for text in texts:
