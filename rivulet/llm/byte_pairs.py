@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -26,7 +27,7 @@ from rivulet.llm.pieces import LETTER, NUMBER, OTHER, PATTERN, SPACE, splitter
 from rivulet.session import ship_package
 from rivulet.tables import read_table
 
-REMEMBERED = 1_100_000  # words whose ids a worker keeps
+REMEMBERED = 350_000  # words whose ids a worker keeps
 LONG_PIECE = 300  # bytes; the query keeps every state of a word, which would grow with the square of its length
 WORDS_AT_ONCE = 40_000
 
@@ -107,9 +108,11 @@ class WordEncoder:
         pieces = [self.split(t) for t in texts]
         used = set().union(*pieces)
         if len(self.ids) + len(used) > REMEMBERED:
-            kept = used & self.ids.keys()
-            self.ids = {w: self.ids[w] for w in kept}
-            self.decoded = {w: self.decoded[w] for w in kept}
+            # Words learnt first are mostly the frequent ones.
+            kept = (used & self.ids.keys()) | set(itertools.islice(self.ids, REMEMBERED // 2))
+            for known in (self.ids, self.decoded):
+                for word in known.keys() - kept:
+                    del known[word]
         new = used - self.ids.keys()
         for word in [w for w in new if len(w) > LONG_PIECE // 4 and len(w.encode()) > LONG_PIECE]:
             ids = self.whole.encode_ordinary(word)
@@ -156,15 +159,16 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = Fals
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            rows = []
+            at = 0
             for portion in _in_portions([t or "" for t in batch["text"].to_pylist()]):
+                rows = []
                 for ids, decoded in encoder.encode(portion):
                     digests = [hashlib.sha256(x).hexdigest() for x in (ids.encode(), decoded)]
                     row = [ids.count(" ") + 1 if ids else 0, *digests]
                     rows.append([*row, np.array(ids.split(), np.int32)] if keep_ids else row)
-            columns = [batch["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows), schema.types[1:]))]
-            if rows:
-                yield pa.RecordBatch.from_arrays(columns, schema=schema)
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), schema.types[1:])]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, len(rows)), *columns], schema=schema)
+                at += len(rows)
 
     out = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     return docs.select("doc_id", "text").mapInArrow(encode, out + (", ids array<int>" if keep_ids else ""))

@@ -32,7 +32,7 @@ from rivulet.tables import read_table
 LENGTH = 200
 ANCHOR = 80
 BYTES_AT_ONCE = 1 << 20
-SORTED_AT_ONCE = 1 << 20
+SORTED_AT_ONCE = 1 << 19
 BASE = 6364136223846793005
 
 
