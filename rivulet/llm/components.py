@@ -22,7 +22,7 @@ def _to_least_neighbour(links: DataFrame, larger: bool) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Return ``node`` and ``root`` for every linked node; the root is the least node that it reaches.
+    """Return ``node`` and ``root`` for every linked node but the roots; a root is the least node that the others reach.
 
     ``links`` has two columns of one orderable type.  Each turn relinks all
     nodes to the least node of their neighbourhoods, which halves long chains;
