@@ -1,4 +1,4 @@
-"""Relational building blocks: ranking, de-duplication, keyed aggregates, guarded broadcasts and scan spreading."""
+"""Relational building blocks: ranking, de-duplication, keyed aggregates."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast without a planner decision.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
@@ -49,29 +47,7 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
     return agg.select(*keys, *[F.col(f"_first._v_{c}").alias(c) for c in columns])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged and joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def exact_money(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
     """A price as an exact decimal with two places, ready to be summed without rounding drift."""
     col = F.col(c) if isinstance(c, str) else c
     return col.cast(f"decimal({precision},{scale})")
-
-
-def spread_over_slots(df: DataFrame) -> DataFrame:
-    """Deal the rows of a scan over every task slot when it arrives in fewer splits than slots.
-
-    A table stored as a few large row groups is read by a few tasks, and
-    per-row work on it (splitting text, parsing lines) would run on that many
-    cores.  Such an input is dealt round-robin to all slots first.  A large
-    table already arrives in many splits and is returned unchanged, so no
-    shuffle is added where the data is big.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

@@ -82,4 +82,5 @@ def count_windows(
         return numbered.withColumn("window_no", F.floor((n - 1) / F.lit(size)).cast("bigint") + 1)
     first = F.ceil(n / F.lit(slide)).cast("bigint")
     last = F.floor((n + F.lit(size - 1)) / F.lit(slide)).cast("bigint")
-    return numbered.withColumn("window_no", F.explode(F.sequence(first, last)))
+    # With a slide beyond the size, rows between two windows belong to none.
+    return numbered.where(first <= last).withColumn("window_no", F.explode(F.sequence(first, last)))

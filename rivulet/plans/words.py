@@ -19,7 +19,6 @@ from rivulet.functions.text import (
     split_on_space,
     split_on_whitespace,
 )
-from rivulet.operators.relational import spread_over_slots
 from rivulet.operators.sequencing import global_row_number
 from rivulet.session import run_folder
 from rivulet.tables import read_table
@@ -29,8 +28,8 @@ DOCUMENT_WHITESPACE = r"[ \t\n\r\f]+"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents table, dealt over all task slots when it is stored in few splits."""
-    return spread_over_slots(read_table(spark, data_dir, "documents"))
+    """The documents table."""
+    return read_table(spark, data_dir, "documents")
 
 
 def document_lines(docs: DataFrame) -> DataFrame:

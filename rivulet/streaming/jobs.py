@@ -33,9 +33,13 @@ from rivulet.streaming.runner import (
 MONEY = "decimal(18,2)"
 
 
-def distinct_stream_records(records: DataFrame, replay_horizon: str = "1 hour") -> DataFrame:
-    """Drop replayed copies of a record within ``replay_horizon`` of its broker time; state expires after it."""
-    return records.withWatermark("timestamp", replay_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+def distinct_stream_records(records: DataFrame) -> DataFrame:
+    """Drop replayed copies of a record, however late or out of order records arrive.
+
+    The state keeps the identity of every record, which is the price of losing
+    none; choose the RocksDB state store for long streams.
+    """
+    return records.dropDuplicates(RECORD_ID)
 
 
 # ---------------------------------------------------------------------------
@@ -193,17 +197,17 @@ def _local_day_window() -> F.Column:
     return F.window("sold_at", "1 day", "1 day", start)
 
 
-def sales_board_stream(ticks: DataFrame, out: str, checkpoint: str, delay: str = "1 hour", k: int = 3):
+def sales_board_stream(ticks: DataFrame, out: str, checkpoint: str, k: int = 3):
     """Day-to-date category totals merged into a snapshot table and ranked every trigger.
 
-    The stream keeps one partial sum per open (day, category) window; the
-    watermark closes a day ``delay`` after it ends and releases its state.
+    The stream keeps one sum per day and category and the ids of the sales in
+    them, so a sale counts once in its own day however late it arrives.
     Each batch's changed totals replace their rows in the previous snapshot,
     giving a new snapshot (written under ``out/snapshot``) and a board of the
     top ``k`` categories per day with the day's total (``out/board``).
     """
     spark = ticks.sparkSession
-    valid = sales.valid_sales(ticks).withWatermark("sold_at", delay).dropDuplicatesWithinWatermark(["sale_id"])
+    valid = sales.valid_sales(ticks).dropDuplicates(["sale_id"])
     totals = valid.groupBy(_local_day_window().alias("w"), "category").agg(F.sum("amount").alias("category_total"))
     updates = totals.select(
         F.to_date(F.from_utc_timestamp(F.col("w.start"), "+08:00")).alias("day"),

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from rivulet.session import ship_package
 from rivulet.streaming.runner import all_batches, batch_path, run_available_now
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -163,6 +164,7 @@ def auto_review_stream(
     has fired does not retract the auto-review.
     """
     use_rocksdb_state(orders.sparkSession)
+    ship_package(orders.sparkSession)
     result = auto_reviews(review_events(orders, reviews, delay), interval_ms)
 
     def write(batch: DataFrame, batch_id: int) -> None:

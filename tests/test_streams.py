@@ -101,9 +101,9 @@ def test_sales_board_stream_matches_batch(spark, sf001, run_dir):
     first, second = _halves(ticks, "sold_at")
     src, out, ckpt = (os.path.join(run_dir, n) for n in ("src", "out", "ckpt"))
     _split_into_files(first, src, "sold_at", 2)
-    jobs.sales_board_stream(folder_stream(spark, src, ticks.schema), out, ckpt, delay="4 days")
+    jobs.sales_board_stream(folder_stream(spark, src, ticks.schema), out, ckpt)
     _split_into_files(second, src, "sold_at", 2)
-    jobs.sales_board_stream(folder_stream(spark, src, ticks.schema), out, ckpt, delay="4 days")
+    jobs.sales_board_stream(folder_stream(spark, src, ticks.schema), out, ckpt)
     got = jobs.read_board(spark, out)
     assert spark_rows(got) == spark_rows(sales.sales_dashboard(spark, sf001))
 
