@@ -27,7 +27,7 @@ from rivulet.llm.pieces import LETTER, NUMBER, OTHER, PATTERN, SPACE, splitter
 from rivulet.session import ship_package
 from rivulet.tables import read_table
 
-REMEMBERED = 350_000  # words whose ids a worker keeps
+REMEMBERED = 1_100_000  # words whose ids a worker keeps
 LONG_PIECE = 300  # bytes; the query keeps every state of a word, which would grow with the square of its length
 WORDS_AT_ONCE = 40_000
 
@@ -72,7 +72,8 @@ def _class_by_library(ranks: dict[bytes, int]):
 class WordEncoder:
     """Ids and decoded bytes of words, worked out in batches by DuckDB and remembered."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.split = splitter(_class_by_library(ranks))
         self.ids: dict[str, str] = {}
         self.decoded: dict[str, bytes] = {}
@@ -107,9 +108,9 @@ class WordEncoder:
         """For each text its ids, separated by spaces, and the bytes they decode to."""
         pieces = [self.split(t) for t in texts]
         used = set().union(*pieces)
-        if len(self.ids) + len(used) > REMEMBERED:
+        if len(self.ids) + len(used) > self.remembered:
             # Words learnt first are mostly the frequent ones.
-            kept = (used & self.ids.keys()) | set(itertools.islice(self.ids, REMEMBERED // 2))
+            kept = (used & self.ids.keys()) | set(itertools.islice(self.ids, self.remembered // 2))
             for known in (self.ids, self.decoded):
                 for word in known.keys() - kept:
                     del known[word]
@@ -125,8 +126,8 @@ class WordEncoder:
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(vocabulary: tuple[tuple[bytes, int], ...]) -> WordEncoder:
-    return WordEncoder(dict(vocabulary))
+def _encoder(vocabulary: tuple[tuple[bytes, int], ...], remembered: int) -> WordEncoder:
+    return WordEncoder(dict(vocabulary), remembered)
 
 
 def _in_portions(texts: list[str], most: int = 2_000_000) -> Iterator[list[str]]:
@@ -142,11 +143,12 @@ def _in_portions(texts: list[str], most: int = 2_000_000) -> Iterator[list[str]]
         yield portion
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = False, remembered: int = REMEMBERED) -> DataFrame:
     """Return doc_id, n_tokens, ids_sha256 and decoded_sha256 for every row of ``docs``.
 
     ``ids_sha256`` digests the decimal ids joined by one space, ``decoded_sha256``
     the decoded bytes.  With ``keep_ids`` the ids themselves follow as an array.
+    ``remembered`` bounds the words a worker keeps, at about 400 bytes each.
     A null text counts as empty and has no tokens.  Only doc_id and text are read.
     """
     ship_package(docs.sparkSession)
@@ -157,7 +159,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = Fals
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = _encoder(shared.value, remembered)
         for batch in batches:
             at = 0
             for portion in _in_portions([t or "" for t in batch["text"].to_pylist()]):
