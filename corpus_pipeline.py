@@ -40,7 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts to token ids."""
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return byte_pairs.encode_texts(docs, ranks, keep_ids=True)
+    # Workers also hold what earlier stages left behind, so they remember fewer words here.
+    return byte_pairs.encode_texts(docs, ranks, keep_ids=True, remembered=350_000)
 
 
 STAGES = [
