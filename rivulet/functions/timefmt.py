@@ -29,6 +29,16 @@ def local_date(ts: Column | str, offset_seconds: int = LOCAL_OFFSET_SECONDS) ->
     return F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
 
 
+def epoch_ms_text(c: Column | str, zone: str = LOCAL_OFFSET) -> Column:
+    """Epoch milliseconds as 'yyyy-MM-dd HH:mm:ss' in ``zone`` (an offset or a region name).
+
+    Milliseconds are cut off.  The session's time zone plays no part.
+    """
+    seconds = F.floor(_col(c) / 1000).cast("bigint")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("string")
+
+
 def epoch_ms_to_ts(c: Column | str) -> Column:
     """Epoch milliseconds to a timestamp."""
     return F.timestamp_millis(_col(c))

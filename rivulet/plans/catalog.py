@@ -60,6 +60,34 @@ def game_record_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered_by_id(read_table(spark, data_dir, "game_records"))
 
 
+def standings(records: DataFrame) -> DataFrame:
+    """Players of each season ranked by points won; deleted rows and rows without a season don't count.
+
+    Points are rounded to cents before they are added, so totals are exact.  The
+    ranking sorts all players once over all tasks; a season's ranks start at its first player.
+    """
+    played = records.where(F.col("deleted_at").isNull() & F.col("season_id").isNotNull())
+    players = played.groupBy("season_id", "player_id").agg(
+        F.max_by("player_name", "id").alias("player_name"),
+        F.count_distinct("record_id").alias("games"),
+        F.coalesce(F.sum(F.round("points", 2).try_cast("decimal(28,2)")), F.lit(0)).cast("decimal(18,2)").alias("points_total"),
+    )
+    placed = global_row_number(players, [F.asc("season_id"), F.desc("points_total"), F.asc("player_id")], "pos")
+    seasons = placed.groupBy("season_id").agg(F.min("pos").alias("first_pos"))
+    return placed.join(seasons, "season_id").select(
+        "season_id",
+        "player_id",
+        (F.col("pos") - F.col("first_pos") + 1).cast("int").alias("rank"),
+        "player_name",
+        "games",
+        "points_total",
+    )
+
+
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standings(read_table(spark, data_dir, "game_records"))
+
+
 def customers_in_key_range(spark: SparkSession, data_dir: str, lo: int = 100, hi: int = 600) -> DataFrame:
     """Customers with ``lo <= c_custkey <= hi`` from the customer extract."""
     df = jdbc.key_range(read_table(spark, data_dir, "customer"), "c_custkey", lo, hi)
@@ -93,3 +121,16 @@ FROM customer WHERE c_custkey BETWEEN 100 AND 600
 """
 
 COMPACT_TABLE_SQL = 'SELECT topic, "partition", "offset", key, value, "timestamp" FROM answer_feed'
+
+SEASON_STANDINGS_SQL = """
+WITH p AS (
+  SELECT season_id, player_id, arg_max_null(player_name, id) AS player_name, COUNT(DISTINCT record_id) AS games,
+         CAST(COALESCE(SUM(round(TRY_CAST(CAST(CASE WHEN isfinite(points) THEN points END AS VARCHAR) AS DECIMAL(38,15)), 2)), 0)
+              AS DECIMAL(18,2)) AS points_total
+  FROM game_records WHERE deleted_at IS NULL AND season_id IS NOT NULL GROUP BY season_id, player_id
+)
+SELECT season_id, player_id,
+       CAST(row_number() OVER (PARTITION BY season_id ORDER BY points_total DESC, player_id) AS INTEGER) AS rank,
+       player_name, games, points_total
+FROM p
+"""

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.versions import latest_version
 from rivulet.operators.windows import window_bounds
 from rivulet.tables import read_table
 
@@ -88,6 +89,28 @@ def goods_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_join(offers(spark, data_dir), items(spark, data_dir))
 
 
+def revenue(goods: DataFrame, orders: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
+    """Per good, its items and their exact revenue at the price in force when each was ordered.
+
+    Items delivered several times count once.  Items ordered before the good's
+    first offer, or of goods never offered, stay unpriced.
+    """
+    sold = orders.dropDuplicates(["item_id"]).select("goods_id", "count", "event_ms")
+    prices = goods.groupBy("goods_id", "event_ms").agg(F.min("goods_price").alias("goods_price"))
+    found = latest_version(sold, prices, ["goods_id"], "event_ms", ["goods_price"], "offer", chunk_ms)
+    price = F.col("offer.goods_price")
+    return found.groupBy("goods_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(price.isNull()).alias("unpriced_items"),
+        F.coalesce(F.sum(F.when(price.isNotNull(), F.col("count").cast("bigint"))), F.lit(0)).alias("quantity"),
+        F.coalesce(F.sum(F.col("count").cast("decimal(10,0)") * price), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+    )
+
+
+def flash_sale_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue(offers(spark, data_dir), items(spark, data_dir))
+
+
 def stamp_ingestion(df: DataFrame, out: str = "ingest_ts") -> DataFrame:
     """Add the time at which the job took each row in.
 
@@ -121,3 +144,17 @@ SELECT {_PAIR_SQL}
 FROM goods_offers g JOIN order_items i
   ON g.goods_id = i.goods_id AND i.event_ms BETWEEN g.event_ms - 2000 AND g.event_ms + 1000
 """
+
+FLASH_SALE_REVENUE_SQL = """
+WITH i AS (
+  SELECT DISTINCT ON (item_id) item_id, goods_id, count, event_ms FROM order_items
+), o AS (
+  SELECT goods_id, event_ms, MIN(goods_price) AS price FROM goods_offers GROUP BY ALL
+), p AS (
+  SELECT i.goods_id, i.count, o.price FROM i ASOF LEFT JOIN o ON i.goods_id = o.goods_id AND i.event_ms >= o.event_ms
+)
+SELECT goods_id, COUNT(*) AS items, COUNT(*) FILTER (price IS NULL) AS unpriced_items,
+       CAST(COALESCE(SUM(count) FILTER (price IS NOT NULL), 0) AS BIGINT) AS quantity,
+       CAST(COALESCE(SUM(CAST(count AS DECIMAL(10,0)) * price), 0) AS DECIMAL(38,2)) AS revenue
+FROM p GROUP BY goods_id
+"""

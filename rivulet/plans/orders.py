@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.timefmt import LOCAL_OFFSET, epoch_ms_text
 from rivulet.operators import sequencing
 from rivulet.operators.windows import LATE, ON_TIME, TOO_LATE, classify_lateness, count_windows
 from rivulet.session import run_folder
@@ -47,6 +48,18 @@ def project(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def format_time(spark: SparkSession, data_dir: str, zone: str = LOCAL_OFFSET) -> DataFrame:
+    """Each order's creation time as readable local time, with and without the date."""
+    timed = orders(spark, data_dir).select("arrival_seq", "event_ms", epoch_ms_text("event_ms", zone).alias("date_time"))
+    return timed.withColumn("clock", F.substring("date_time", -8, 8))
+
+
+FORMAT_TIME_SQL = """
+SELECT arrival_seq, event_ms, strftime(t, '%Y-%m-%d %H:%M:%S') AS date_time, strftime(t, '%H:%M:%S') AS clock
+FROM (SELECT *, make_timestamp(event_ms * 1000) + INTERVAL 8 HOUR AS t FROM timed_orders)
+"""
+
+
 def money_above(df: DataFrame, threshold: int = 50) -> DataFrame:
     return df.where(F.col("money") > F.lit(threshold))
 

@@ -1,18 +1,19 @@
 """User-behaviour jobs over ``user_events`` and the ``user_profiles`` dimension.
 
 The dimension is versioned: each profile row is valid from its
-``updated_at`` until the user's next version.  Enrichment is an as-of join
-expressed as an equi-join on the user id with a validity-interval condition,
-so each event meets exactly one version and a hot user is not funnelled
-through a per-user sort of all its events.
+``updated_at`` until the user's next version.  Enrichment carries the latest
+version forward through each user's events, in time chunks, so a hot user's
+events spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.timefmt import LOCAL_OFFSET_SECONDS, local_date
 from rivulet.operators import sequencing
+from rivulet.operators.versions import latest_version
 from rivulet.tables import read_table
 
 EVENT_COLUMNS = ["user_id", "event_time", "event_type", "product_id", "received_at"]
@@ -31,39 +32,76 @@ def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dimension lookup
 
 
+HOUR_US = 3_600_000_000
+
+
 def profile_versions(dim: DataFrame) -> DataFrame:
-    """One row per (user, version time) with its validity interval ``[valid_from, valid_to)``.
+    """One row per user and version time (``at_us``, epoch microseconds).
 
     Versions sharing a time collapse to the greatest (name, age), nulls lowest.
     """
     best = dim.groupBy("user_id", "updated_at").agg(F.max(F.struct("user_name", "user_age")).alias("p"))
-    w = Window.partitionBy("user_id").orderBy("updated_at")
-    return best.select(
-        "user_id",
-        F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(w).alias("valid_to"),
-        F.col("p.user_name").alias("user_name"),
-        F.col("p.user_age").alias("user_age"),
-    )
+    return best.select("user_id", F.unix_micros("updated_at").alias("at_us"), "p.user_name", "p.user_age")
 
 
 def enrich_events(ev: DataFrame, dim: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-    """Each event with the profile version current at its arrival time."""
-    v = profile_versions(dim).withColumnRenamed("user_id", "p_user_id")
-    t = ev["received_at"]
-    cond = (
-        (ev["user_id"] == v["p_user_id"])
-        & (v["valid_from"] <= t)
-        & (v["valid_to"].isNull() | (t < v["valid_to"]))
+    """Each event with the profile version current at its arrival time.
+
+    Events without one are dropped, or kept with nulls if ``keep_unmatched``.
+    """
+    timed = ev.select(*EVENT_COLUMNS, F.unix_micros("received_at").alias("at_us"))
+    found = latest_version(
+        timed, profile_versions(dim), ["user_id"], "at_us", ["user_name", "user_age"], "profile", HOUR_US
     )
-    joined = ev.join(v, cond, "left" if keep_unmatched else "inner")
-    return joined.select(*EVENT_COLUMNS, "user_name", "user_age")
+    kept = found if keep_unmatched else found.where(F.col("profile").isNotNull())
+    return kept.select(*EVENT_COLUMNS, "profile.user_name", "profile.user_age")
 
 
 def user_event_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_events(events(spark, data_dir), profiles(spark, data_dir))
 
 
+def current_profiles(dim: DataFrame) -> DataFrame:
+    """One row per user: the latest version as it stands, ties by greatest name, then age, nulls lowest."""
+    latest = dim.groupBy("user_id").agg(F.max(F.struct("updated_at", "user_name", "user_age")).alias("p"))
+    return latest.select("user_id", "p.user_name", "p.user_age", "p.updated_at")
+
+
+# ---------------------------------------------------------------------------
+# Purchase funnel
+
+FUNNEL_STAGES = {"view": "viewers", "click": "clickers", "cart": "carters", "purchase": "buyers"}
+
+
+def purchase_funnel(ev: DataFrame) -> DataFrame:
+    """Per UTC+8 day, the users who reached each stage in order.
+
+    A user's earliest possible arrival at a stage is their first such event not
+    before their arrival at the stage before it.  Arrivals are matched with later
+    events hour by hour, so that a user with very many events is split by hour.
+    """
+    local_hour = F.floor((F.unix_seconds("received_at") + LOCAL_OFFSET_SECONDS) / 3600) % 24
+    rows = ev.select(
+        local_date("received_at").alias("day"), "user_id", "event_type", "received_at", local_hour.alias("hour")
+    )
+    first_event = F.min(F.struct("received_at", "hour")).alias("e")
+    reached, counts = None, rows.select("day").distinct()
+    for event_type, column in FUNNEL_STAGES.items():
+        stage = rows.where(F.col("event_type") == event_type)
+        if reached is not None:
+            due = reached.select(
+                "day", "user_id", F.col("e.received_at").alias("since"), F.explode(F.sequence("e.hour", F.lit(23).cast("bigint"))).alias("hour")
+            )
+            stage = stage.join(due, ["day", "user_id", "hour"]).where(F.col("received_at") >= F.col("since"))
+        reached = stage.groupBy("day", "user_id").agg(first_event)
+        counts = counts.join(reached.groupBy("day").agg(F.count(F.lit(1)).alias(column)), "day", "left")
+    return counts.na.fill(0).select("day", *FUNNEL_STAGES.values())
+
+
+def daily_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchase_funnel(events(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Set operation
 
@@ -135,6 +173,35 @@ WITH best AS (
 SELECT user_id, event_time, event_type, product_id, received_at, user_name, user_age FROM m WHERE rk = 1
 """
 
+DAILY_PURCHASE_FUNNEL_SQL = """
+WITH e AS (
+  SELECT user_id, event_type, received_at, CAST(timezone('UTC', received_at) + INTERVAL 8 HOUR AS DATE) AS day
+  FROM user_events
+), v AS (
+  SELECT day, user_id, MIN(received_at) AS t FROM e WHERE event_type = 'view' GROUP BY ALL
+), c AS (
+  SELECT e.day, e.user_id, MIN(received_at) AS t FROM e JOIN v USING (day, user_id)
+  WHERE event_type = 'click' AND received_at >= v.t GROUP BY ALL
+), k AS (
+  SELECT e.day, e.user_id, MIN(received_at) AS t FROM e JOIN c USING (day, user_id)
+  WHERE event_type = 'cart' AND received_at >= c.t GROUP BY ALL
+), p AS (
+  SELECT DISTINCT e.day, e.user_id FROM e JOIN k USING (day, user_id)
+  WHERE event_type = 'purchase' AND received_at >= k.t
+)
+SELECT day, (SELECT COUNT(*) FROM v WHERE v.day = d.day) AS viewers,
+       (SELECT COUNT(*) FROM c WHERE c.day = d.day) AS clickers,
+       (SELECT COUNT(*) FROM k WHERE k.day = d.day) AS carters,
+       (SELECT COUNT(*) FROM p WHERE p.day = d.day) AS buyers
+FROM (SELECT DISTINCT day FROM e) d
+"""
+
+CURRENT_PROFILES_SQL = """
+SELECT user_id, user_name, user_age, updated_at FROM user_profiles
+QUALIFY row_number() OVER (PARTITION BY user_id
+  ORDER BY updated_at DESC, user_name DESC NULLS LAST, user_age DESC NULLS LAST) = 1
+"""
+
 UNION_DISTINCT_SQL = """
 SELECT user_id, product_id FROM user_events WHERE event_type = 'cart' AND product_id > 2500
 UNION
