@@ -11,20 +11,23 @@ its own output and nothing is counted twice.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.timefmt import LOCAL_OFFSET_SECONDS
-from rivulet.operators.relational import top_k, top_k_per_group
+from rivulet.operators.relational import top_k
 from rivulet.plans import answers as answer_plans
 from rivulet.plans import recommend, sales, topics, words
-from rivulet.sources.broker import RECORD_ID
+from rivulet.session import run_folder
+from rivulet.sources.broker import RECORD_ID, RECORD_SCHEMA, record_line
 from rivulet.streaming.runner import (
     all_batches,
     batch_path,
     latest_snapshot,
     run_available_now,
+    run_every,
     snapshot_writer,
     table_stream,
     with_batch,
@@ -69,8 +72,6 @@ def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the word-count stream over the documents table and return the counts after the last trigger."""
-    from rivulet.session import run_folder
-
     out, checkpoint = run_folder(spark, "word-counts"), run_folder(spark, "word-counts-ckpt")
     word_count_stream(table_stream(spark, data_dir, "documents"), out, checkpoint)
     return read_word_counts(spark, out)
@@ -188,6 +189,103 @@ def page_status_stream(records: DataFrame, out: str, checkpoint: str):
     return run_available_now(ok, checkpoint, snapshot_writer(out), output_mode="append")
 
 
+def _write_both(main: str, aside: str, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]]):
+    """A ``foreachBatch`` function writing the two parts of each batch to two tables."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for part, folder in zip(split(batch), (main, aside)):
+                part.write.mode("overwrite").parquet(batch_path(folder, batch_id))
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def answer_ingest_stream(records: DataFrame, out: str, checkpoint: str):
+    """Typed answers (``out/answers``) and, with their offsets, the records that are no JSON object (``out/quarantine``)."""
+
+    def split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        answers = answer_plans.decode_answers(batch).select(*answer_plans.ANSWER_COLUMNS)
+        return answers, answer_plans.quarantined_records(batch)
+
+    write = _write_both(f"{out}/answers", f"{out}/quarantine", split)
+    return run_available_now(distinct_stream_records(records), checkpoint, write)
+
+
+def read_answers(spark: SparkSession, out: str) -> DataFrame:
+    empty = answer_plans.decode_answers(spark.createDataFrame([], RECORD_SCHEMA))
+    return all_batches(spark, f"{out}/answers", empty.select(*answer_plans.ANSWER_COLUMNS).schema)
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return all_batches(spark, f"{out}/quarantine", RECORD_SCHEMA)
+
+
+def quarantine_count_stream(records: DataFrame, out: str, checkpoint: str):
+    """Per micro-batch, the records it brought and how many of them are no JSON object."""
+
+    def count(batch: DataFrame, batch_id: int) -> DataFrame:
+        decodable = F.coalesce(answer_plans.is_json_object("value"), F.lit(False))
+        counts = batch.agg(F.count(F.lit(1)).alias("records"), F.count_if(~decodable).alias("quarantined"))
+        return with_batch(counts, batch_id).select("batch_id", "records", "quarantined").where(F.col("records") > 0)
+
+    return run_available_now(distinct_stream_records(records), checkpoint, snapshot_writer(out, count))
+
+
+def record_line_stream(records: DataFrame, out: str, checkpoint: str):
+    """Each record as one line of text, once, resuming after the last record written."""
+    return run_available_now(record_line(records), checkpoint, snapshot_writer(out))
+
+
+# ---------------------------------------------------------------------------
+# Dimension table
+
+
+class RefreshedTable:
+    """A table that is computed anew every ``seconds`` and replaced as a whole.
+
+    Each refresh writes a new snapshot, so readers of the last one are not
+    disturbed and rows that left the source disappear.  Use it as a context
+    manager: it refreshes on entry, then on a timer until exit.
+    """
+
+    def __init__(self, load: Callable[[], DataFrame], spark: SparkSession, seconds: float = 5):
+        self.load, self.spark, self.seconds = load, spark, seconds
+        self.folder = run_folder(spark, "refreshed-table")
+        self.refreshes = 0
+        self._changed = threading.Condition()
+
+    def refresh(self) -> None:
+        self.load().write.parquet(batch_path(self.folder, self.refreshes))
+        with self._changed:
+            self.refreshes += 1
+            self._changed.notify_all()
+
+    def current(self) -> DataFrame:
+        """The rows of the last finished refresh."""
+        return self.spark.read.parquet(batch_path(self.folder, self.refreshes - 1))
+
+    def wait_for_refresh(self) -> None:
+        """Block until the timer has refreshed the table once more, or raise what stopped it."""
+        seen = self.refreshes
+        with self._changed:
+            while self.refreshes == seen:
+                self._changed.wait(timeout=1)
+                if self._timer.exception() is not None:
+                    raise self._timer.exception()
+
+    def __enter__(self) -> "RefreshedTable":
+        self.refresh()
+        clock = self.spark.readStream.format("rate").load()
+        self._timer = run_every(clock, f"{self.folder}-clock", lambda _ticks, _id: self.refresh(), self.seconds)
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self._timer.stop()
+
+
 # ---------------------------------------------------------------------------
 # Live sales board
 
@@ -300,14 +398,8 @@ RECOMMENDED_ANSWER_SCHEMA = (
 
 def answer_recommendation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and publish a model, then run the answer stream through it and read the appended table."""
-    from rivulet.session import run_folder
-
     registry = run_folder(spark, "model-registry")
     recommend.train_and_publish(spark, data_dir, registry)
     out, checkpoint = run_folder(spark, "recommended-answers"), run_folder(spark, "recommended-answers-ckpt")
     recommendation_stream(table_stream(spark, data_dir, "answer_feed"), registry, out, checkpoint)
     return all_batches(spark, out, spark.createDataFrame([], RECOMMENDED_ANSWER_SCHEMA).schema)
-
-
-def top_k_per_day(snapshot: DataFrame, k: int = 3) -> DataFrame:
-    return top_k_per_group(snapshot, ["day"], k, [F.desc("category_total"), F.asc("category")])

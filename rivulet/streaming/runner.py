@@ -33,7 +33,7 @@ def folder_stream(
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Stream the table ``name`` of a data folder (``<data_dir>/<name>.parquet``, a file or a folder)."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema

@@ -3,10 +3,9 @@
 ``auto_review_stream`` is the live form of ``plans.orders.unreviewed_orders``:
 every order keeps one pending deadline (``created + interval``) in keyed
 state, a review inside the deadline settles it, and an event-time timer
-emits the default review once the watermark passes the deadline.  State for
-an order is dropped when its deadline passes, so the state holds only
-orders whose deadline is still ahead of the watermark (plus reviews that
-arrived before their order, until they can no longer match one).
+emits the default review once the watermark passes the deadline.  Once an
+order is settled, one mark of it remains, so that no copy is reviewed again;
+reviews that arrive before their order wait for it.
 
 Orders and reviews travel as one stream keyed by ``order_id`` so that one
 task sees both sides of an order; the watermark comes from order creation
@@ -43,11 +42,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 class ReviewDeadline(StatefulProcessor):
-    """Per order: the pending deadline, reviews seen before the order, and one timer per deadline.
+    """Per order: its pending deadline, the reviews seen so far, and one timer.
 
-    An order is taken when its deadline is still ahead of the watermark; a
-    copy delivered again later finds the pending entry (or, once the
-    deadline has passed, is behind the watermark) and is not counted twice.
+    An order that arrives after its deadline is settled at once.  A settled
+    order leaves only a mark, by which later copies are known.
     """
 
     def __init__(self, interval_ms: int):
@@ -55,66 +53,55 @@ class ReviewDeadline(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.pending = handle.getValueState("pending", "user_id long, created_ms long, due_ms long, settled boolean")
-        self.early_reviews = handle.getListState("early_reviews", "review_ms long")
+        self.pending = handle.getValueState("pending", "user_id long, created_ms long")
+        self.reviews = handle.getListState("reviews", "review_ms long")
+        self.settled = handle.getValueState("settled", "settled boolean")
 
-    def _stored_reviews(self) -> list[int]:
-        if not self.early_reviews.exists():
-            return []
-        return [int(r[0]) for r in self.early_reviews.get()]
+    def _settle(self) -> None:
+        self.pending.clear()
+        self.reviews.clear()
+        self.settled.update((True,))
+
+    def _auto_review(self, key, user, created: int) -> Iterator[pd.DataFrame]:
+        self._settle()
+        row = {"order_id": key[0], "user_id": user, "created_ms": created, "due_ms": created + self.interval_ms}
+        return iter([pd.DataFrame([row])])
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        wm = timerValues.getCurrentWatermarkInMs()
         batch = pd.concat(list(rows), ignore_index=True)
-        orders = batch[batch["kind"] == "order"]
-        review_times = [int(t) for t in batch.loc[batch["kind"] == "review", "t_ms"].dropna()]
-
-        state = self.pending.get() if self.pending.exists() else None
-        taken = orders[orders["t_ms"].notna() & (orders["t_ms"] + self.interval_ms > wm)]
-        if len(taken):
-            first = taken.sort_values("t_ms", kind="stable").iloc[0]
-            created = int(first["t_ms"])
-            user = None if pd.isna(first["user_id"]) else int(first["user_id"])
-            if state is None:
-                state = (user, created, created + self.interval_ms, False)
-                self.handle.registerTimer(state[2])
-            elif not state[3] and created < state[1]:
-                self.handle.deleteTimer(state[2])
-                state = (user, created, created + self.interval_ms, False)
-                self.handle.registerTimer(state[2])
-
-        if state is None:
-            keep = [t for t in review_times if t + self.interval_ms > wm]
-            if keep:
-                self.early_reviews.appendList([(t,) for t in keep])
-                for t in set(keep):
-                    self.handle.registerTimer(t + self.interval_ms)
+        if self.settled.exists():
             return iter([])
-
-        if not state[3]:
-            seen = self._stored_reviews() + review_times
-            if any(state[1] <= t <= state[2] for t in seen):
-                state = (state[0], state[1], state[2], True)
-        self.early_reviews.clear()
-        self.pending.update(state)
+        new_reviews = [(int(t),) for t in batch.loc[batch["kind"] == "review", "t_ms"]]
+        if new_reviews:
+            self.reviews.appendList(new_reviews)
+
+        known = self.pending.get() if self.pending.exists() else None
+        orders = batch[(batch["kind"] == "order") & batch["t_ms"].notna()]
+        candidates = [(None if pd.isna(u) else int(u), int(t)) for u, t in zip(orders["user_id"], orders["t_ms"])]
+        if known is not None:
+            candidates.append((known[0], known[1]))
+        if not candidates:
+            return iter([])
+        user, created = min(candidates, key=lambda c: (c[1], c[0] is not None, c[0] or 0))
+        due = created + self.interval_ms
+        if known is not None and known[1] != created:
+            self.handle.deleteTimer(known[1] + self.interval_ms)
+
+        seen = [r[0] for r in self.reviews.get()] if self.reviews.exists() else []
+        if any(created <= t <= due for t in seen):
+            self._settle()
+            return iter([])
+        if due <= timerValues.getCurrentWatermarkInMs():
+            return self._auto_review(key, user, created)
+        self.pending.update((user, created))
+        self.handle.registerTimer(due)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        wm = timerValues.getCurrentWatermarkInMs()
-        out = []
-        if self.pending.exists():
-            user, created, due, settled = self.pending.get()
-            if due <= wm:
-                if not settled:
-                    out.append(pd.DataFrame({"order_id": [key[0]], "user_id": [user], "created_ms": [created], "due_ms": [due]}))
-                self.pending.clear()
-        stored = self._stored_reviews()
-        if stored:
-            keep = [t for t in stored if t + self.interval_ms > wm]
-            self.early_reviews.clear()
-            if keep:
-                self.early_reviews.put([(t,) for t in keep])
-        return iter(out)
+        if not self.pending.exists():
+            return iter([])
+        user, created = self.pending.get()
+        return self._auto_review(key, user, created)
 
     def close(self) -> None:
         pass
@@ -136,7 +123,8 @@ def review_events(orders: DataFrame, reviews: DataFrame, delay: str) -> DataFram
         F.col("review_ms").cast("bigint").alias("t_ms"),
         F.timestamp_millis("review_ms").alias("event_time"),
     )
-    return order_events.unionByName(review_rows)
+    # Without the watermarked column Spark has no ground to discard late orders.
+    return order_events.unionByName(review_rows).select("order_id", "kind", "user_id", "t_ms")
 
 
 def auto_reviews(events: DataFrame, interval_ms: int = 5000) -> DataFrame:
@@ -159,9 +147,9 @@ def auto_review_stream(
 ):
     """Run the review deadline over order and review streams; each batch's auto-reviews go to its own folder.
 
-    ``delay`` bounds how far behind the latest order an order or review may
-    arrive and still count; a review arriving after its order's deadline
-    has fired does not retract the auto-review.
+    ``delay`` is how long after the deadline, by the latest order's time, a review
+    may still arrive; one that comes later does not retract the auto-review.
+    Orders count however late they arrive.
     """
     use_rocksdb_state(orders.sparkSession)
     ship_package(orders.sparkSession)

@@ -7,10 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
-from rivulet.plans import answers, sales, topics, words
-from rivulet.streaming import jobs
-from rivulet.streaming.runner import folder_stream, latest_snapshot
+from conftest import duck_for, duck_rows, spark_rows
+from rivulet.plans import answers, sales, topics, users, words
+from rivulet.plans import orders as order_plans
+from rivulet.streaming import jobs, live
+from rivulet.streaming.runner import folder_stream, latest_snapshot, table_stream
 from rivulet.tables import read_table
 
 
@@ -146,3 +147,73 @@ def test_auto_review_stream_matches_batch(spark, sf001, run_dir):
     got = stateful.read_auto_reviews(spark, out)
     assert got.count() > 0
     assert spark_rows(got) == spark_rows(orders.order_auto_review(spark, sf001))
+
+
+def test_late_orders_are_reviewed_once(spark, run_dir):
+    """Orders made up for the test: ``late`` arrives after its deadline, and each order arrives twice."""
+    from rivulet.streaming import stateful
+
+    osrc, rsrc, out, ckpt = (os.path.join(run_dir, n) for n in ("orders", "reviews", "out", "ckpt"))
+    order_schema, review_schema = "order_id string, user_id bigint, event_ms bigint", "order_id string, review_ms bigint"
+    arrivals = [
+        ([("a", 1, 1_000), ("rated", 2, 1_500)], [("rated", 2_000), ("late-rated", 3_000)]),
+        ([("b", 1, 60_000)], [("nobody", 5)]),
+        ([("late", 3, 2_000), ("late-rated", 4, 2_500), ("a", 1, 1_000), ("rated", 2, 1_500)], []),
+        ([("late", 3, 2_000), ("c", None, 90_000)], []),
+    ]
+    for order_rows, review_rows in arrivals:
+        spark.createDataFrame(order_rows, order_schema).coalesce(1).write.mode("append").parquet(osrc)
+        spark.createDataFrame(review_rows, review_schema).coalesce(1).write.mode("append").parquet(rsrc)
+        orders = folder_stream(spark, osrc, spark.read.parquet(osrc).schema, None)
+        reviews = folder_stream(spark, rsrc, spark.read.parquet(rsrc).schema, None)
+        stateful.auto_review_stream(orders, reviews, out, ckpt)
+    got = stateful.read_auto_reviews(spark, out)
+    assert sorted((r.order_id, r.due_ms) for r in got.collect()) == [("a", 6_000), ("b", 65_000), ("late", 7_000)]
+
+
+LIVE_JOBS = {
+    "sales_dashboard": sales,
+    "answer_stream_reports": answers,
+    "answer_feed_ingest": answers,
+    "cumulative_state": topics,
+    "page_status_leaderboard": topics,
+    "call_log_etl": topics,
+    "page_status_etl": topics,
+    "broker_record_lines": topics,
+    "order_auto_review": order_plans,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_live_job_ends_with_the_batch_result(spark, data_root, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    got, want = getattr(live, name)(spark, data_dir), getattr(LIVE_JOBS[name], name)(spark, data_dir)
+    assert got.dtypes == want.dtypes
+    assert spark_rows(got) == spark_rows(want)
+
+
+def test_quarantine_counts_survive_restart(spark, sf001, run_dir):
+    recs = read_table(spark, sf001, "answer_feed")
+    src, out, ckpt = (os.path.join(run_dir, n) for n in ("src", "out", "ckpt"))
+    for part in _halves(recs, "timestamp"):
+        _split_into_files(part, src, "timestamp", 2)
+        jobs.quarantine_count_stream(folder_stream(spark, src, recs.schema), out, ckpt)
+    counts = spark.read.parquet(out).select("batch_id", "records", "quarantined").collect()
+    assert len({r.batch_id for r in counts}) == len(counts) > 1
+    assert sum(r.quarantined for r in counts) == answers.answer_quarantine(spark, sf001).count()
+    assert sum(r.records for r in counts) == recs.dropDuplicates(["topic", "partition", "offset"]).count()
+
+
+def test_ingest_keeps_undecodable_records_aside(spark, sf001, run_dir):
+    recs = read_table(spark, sf001, "answer_feed")
+    jobs.answer_ingest_stream(table_stream(spark, sf001, "answer_feed"), f"{run_dir}/out", f"{run_dir}/ckpt")
+    aside = jobs.read_quarantine(spark, f"{run_dir}/out")
+    assert spark_rows(aside.select(*recs.columns)) == spark_rows(answers.answer_quarantine(spark, sf001).select(*recs.columns))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refreshed_dimension(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = live.dimension_refresh(spark, data_dir, seconds=1)
+    assert spark_rows(got) == duck_rows(duck_for(data_dir), users.CURRENT_PROFILES_SQL)
