@@ -43,11 +43,6 @@ def elementwise_udf(fn: Callable[[Any], Any], return_type: DataType | str) -> Ca
     return apply
 
 
-def vectorized_udf(fn: Callable[[pd.Series], pd.Series], return_type: DataType | str) -> Callable[..., Column]:
-    """A UDF from a function of whole pandas batches."""
-    return F.pandas_udf(fn, return_type)
-
-
 # ---------------------------------------------------------------------------
 # Mergeable aggregates
 

@@ -1,4 +1,4 @@
-"""Relational building blocks: ranking, de-duplication, keyed aggregates."""
+"""Relational building blocks: ranking and exact money."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of a total order, numbered 1..k in ``rank_col``.
 
@@ -31,22 +30,6 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
-def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for tables whose rows sharing the key are identical copies.
-
-    Planned as a partial and a final aggregate, so repeated copies collapse
-    before the shuffle.
-    """
-    return df.dropDuplicates(list(keys))
-
-
-def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, the values of ``columns`` from the row that is smallest in ``order``."""
-    picked = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_v_{c}") for c in columns]))
-    agg = df.groupBy(*keys).agg(picked.alias("_first"))
-    return agg.select(*keys, *[F.col(f"_first._v_{c}").alias(c) for c in columns])
-
-
 def exact_money(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
     """A price as an exact decimal with two places, ready to be summed without rounding drift."""
     col = F.col(c) if isinstance(c, str) else c

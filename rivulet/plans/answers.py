@@ -13,13 +13,16 @@ report with a group limit, so only ten rows per report leave each task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rivulet.functions.text import numeric_suffix, score_band
-from rivulet.functions.timefmt import parse_local
+from rivulet.functions.timefmt import local_date, parse_local
 from rivulet.operators.relational import top_k
+from rivulet.session import run_folder
 from rivulet.sources.broker import distinct_records
 from rivulet.tables import read_table
 
@@ -68,11 +71,14 @@ def is_json_object(c: Column | str) -> Column:
     return F.json_object_keys(col).isNotNull()
 
 
-def decode_answers(records: DataFrame) -> DataFrame:
-    """Typed answers from distinct broker records whose value is a JSON object."""
+def decode_answers(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed answers from distinct broker records whose value is a JSON object.
+
+    Columns named in ``keep`` are carried along.
+    """
     payload = F.from_json(F.col("value"), ANSWER_JSON)
     decoded = records.where(is_json_object("value")).select(
-        "partition", "offset", F.col("timestamp").alias("broker_ts"), payload.alias("a")
+        "partition", "offset", F.col("timestamp").alias("broker_ts"), payload.alias("a"), *keep
     )
     return decoded.select(
         "partition",
@@ -83,6 +89,7 @@ def decode_answers(records: DataFrame) -> DataFrame:
         parse_local(F.col("a.answer_time"), ANSWER_TIME_PATTERN).alias("event_time"),
         parse_local(F.col("a.ts"), ANSWER_TS_PATTERN).alias("answer_ts"),
         "broker_ts",
+        *keep,
     )
 
 
@@ -102,6 +109,53 @@ def answer_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_answers(spark, data_dir).select(*ANSWER_COLUMNS)
 
 
+# ---------------------------------------------------------------------------
+# History
+
+
+def merge_deliveries(records: DataFrame) -> DataFrame:
+    """The answers of the feed, each once, however often its payload was sent.
+
+    An answer is known by its exact payload and placed at its earliest record.
+    Copies collapse before any JSON is decoded.
+    """
+    deliveries = records.groupBy("value", "partition", "offset").agg(F.min("timestamp").alias("timestamp"))
+    earliest = F.min(F.struct("timestamp", "partition", "offset")).alias("r")
+    merged = deliveries.groupBy("value").agg(earliest, F.count(F.lit(1)).alias("deliveries"))
+    answers = decode_answers(merged.select("value", "r.*", "deliveries"), keep=["deliveries"])
+    answered_at = F.coalesce("event_time", "answer_ts")
+    return answers.select(
+        "partition",
+        "offset",
+        "deliveries",
+        numeric_suffix("student_id").alias("student_no"),
+        numeric_suffix("question_id").alias("question_no"),
+        "textbook_id",
+        "grade_id",
+        "subject_id",
+        "chapter_id",
+        "score",
+        answered_at.alias("answered_at"),
+        local_date(F.coalesce(answered_at, "broker_ts")).alias("day"),
+    )
+
+
+def write_history(records: DataFrame, folder: str, version: int = 0) -> DataFrame:
+    """Write the history of ``records`` as a table partitioned by day and read it back.
+
+    A run over the same or more records writes a whole new ``version`` beside the
+    old ones, so it adds no answer twice, even if an answer moves to another day.
+    """
+    history = merge_deliveries(records)
+    path = f"{folder.rstrip('/')}/version={version:06d}"
+    history.repartition("day", F.pmod("offset", F.lit(64))).write.partitionBy("day").parquet(path)
+    return records.sparkSession.read.schema(history.schema).parquet(path)
+
+
+def answer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return write_history(read_table(spark, data_dir, "answer_feed"), run_folder(spark, "answer-history"))
+
+
 # ---------------------------------------------------------------------------
 # Reports
 
@@ -209,7 +263,7 @@ def answer_stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ratings for recommendation
 
 
-def to_ratings(answers: DataFrame) -> DataFrame:
+def to_ratings(answers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """(student, question, rating) triples: numeric ids and a rating from the deduction score."""
     out = answers.select(
         "partition",
@@ -217,6 +271,7 @@ def to_ratings(answers: DataFrame) -> DataFrame:
         numeric_suffix("student_id").alias("student_id"),
         numeric_suffix("question_id").alias("question_id"),
         score_band("score").cast("float").alias("rating"),
+        *keep,
     )
     return out.where(F.col("student_id").isNotNull() & F.col("question_id").isNotNull() & F.col("rating").isNotNull())
 
@@ -337,6 +392,23 @@ RATING_RMSE_SQL = f"""
 SELECT COUNT(*) AS n, sqrt(avg(power(CAST(rating AS DOUBLE) - 2.0, 2))) AS rmse FROM ({ANSWERS_TO_RATINGS_SQL})
 """
 
+ANSWER_HISTORY_SQL = f"""
+WITH a AS (
+  SELECT a.*, r.value FROM ({ANSWERS_SQL}) a
+  JOIN (SELECT DISTINCT "partition", "offset", value FROM answer_feed) r USING ("partition", "offset")
+), n AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY value) AS deliveries,
+         row_number() OVER (PARTITION BY value ORDER BY broker_ts, "partition", "offset") AS k
+  FROM a
+)
+SELECT "partition", "offset", deliveries,
+       TRY_CAST(trim(NULLIF(split_part(student_id, '_', 2), '')) AS BIGINT) AS student_no,
+       TRY_CAST(trim(NULLIF(split_part(question_id, '_', 2), '')) AS BIGINT) AS question_no,
+       textbook_id, grade_id, subject_id, chapter_id, score, COALESCE(event_time, answer_ts) AS answered_at,
+       CAST(timezone('UTC', COALESCE(event_time, answer_ts, broker_ts)) + INTERVAL 8 HOUR AS DATE) AS day
+FROM n WHERE k = 1
+"""
+
 ANSWER_FEED_INGEST_SQL = f"SELECT * FROM ({ANSWERS_SQL})"
 
 

@@ -14,7 +14,6 @@ row with the highest version of a name.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -22,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.timefmt import local_date
-from rivulet.plans.answers import hash_split, load_answers, rmse, to_ratings
+from rivulet.plans.answers import decode_answers, hash_split, load_answers, rmse, to_ratings
 from rivulet.session import checkpoint_root, run_folder
+from rivulet.sources.broker import distinct_records
 from rivulet.tables import read_table
 
 MODEL_NAME = "question_recommender"
@@ -190,6 +190,54 @@ def recommend_subset(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     return recommend_for(model, last_day_students(spark, data_dir), k)
 
 
+# ---------------------------------------------------------------------------
+# Comparison with simple predictors
+
+
+def mean_predictor(train_rows: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``means`` = mean rating + the student's and the question's mean deviation from it.
+
+    Rows of students or questions without training rows are dropped.
+    """
+    overall = train_rows.agg(F.avg(F.col("rating").cast("double"))).scalar()
+    deviation = F.avg(F.col("rating").cast("double") - overall)
+    students = train_rows.groupBy("student_id").agg(deviation.alias("student_part"))
+    questions = train_rows.groupBy("question_id").agg(deviation.alias("question_part"))
+    known = rows.join(students, "student_id").join(questions, "question_id")
+    return known.withColumn("means", overall + F.col("student_part") + F.col("question_part"))
+
+
+def compare_predictors(ratings: DataFrame, test_hours: int = 24) -> DataFrame:
+    """Errors of a constant, of means and of the factor model on the last hours' ratings; the best is marked.
+
+    ``ratings`` has ``broker_ts`` beside the rating columns.  All predictors are
+    judged on the same rows: those whose student and question occur earlier too.
+    """
+    spark = ratings.sparkSession
+    ratings = ratings.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        is_test = F.col("broker_ts") > ratings.agg(F.max("broker_ts")).scalar() - F.make_dt_interval(hours=F.lit(test_hours))
+        train_rows = ratings.where(~is_test)
+        scored = mean_predictor(train_rows, ratings.where(is_test)).withColumn("constant", F.lit(2.0))
+        if scored.isEmpty():
+            errors = {"constant": (0, None), "means": (0, None), "factors": (0, None)}
+        else:
+            factors = predict(train(train_rows), scored)
+            errors = {name: tuple(rmse(scored, prediction=name).first()) for name in ("constant", "means")}
+            errors["factors"] = tuple(rmse(factors).first())
+    finally:
+        ratings.unpersist()
+    found = [(error, name) for name, (_, error) in errors.items() if error is not None]
+    best = min(found)[1] if found else None
+    rows = [(name, n, error, name == best) for name, (n, error) in errors.items()]
+    return spark.createDataFrame(rows, "predictor string, n_scored bigint, rmse double, best boolean")
+
+
+def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    answers = decode_answers(distinct_records(read_table(spark, data_dir, "practice_answers")))
+    return compare_predictors(to_ratings(answers, keep=["broker_ts"]))
+
+
 # ---------------------------------------------------------------------------
 # Registry
 
@@ -268,8 +316,3 @@ def model_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = run_folder(spark, "model-registry")
     train_and_publish(spark, data_dir, registry)
     return read_registry(spark, registry)
-
-
-def registry_folder(spark: SparkSession, name: str = "model-registry") -> str:
-    """A registry folder under the session's shared checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), name)

@@ -58,3 +58,17 @@ def test_gate_and_registry(spark, trained):
     assert (v1, v2) == (1, 2)
     version, loaded = recommend.load_current(spark, registry)
     assert version == 2 and loaded.offset == pytest.approx(model.offset)
+
+
+def test_factor_model_beats_constant_on_later_answers(spark, sf001):
+    rows = {r.predictor: r for r in recommend.recommender_comparison(spark, sf001).collect()}
+    assert set(rows) == {"constant", "means", "factors"}
+    assert len({r.n_scored for r in rows.values()}) == 1 and rows["means"].n_scored > 0
+    assert rows["factors"].rmse < rows["constant"].rmse
+    assert [r.predictor for r in rows.values() if r.best] == [min(rows.values(), key=lambda r: (r.rmse, r.predictor)).predictor]
+
+
+def test_comparison_without_common_students_has_no_errors(spark, data_root):
+    schema = "partition int, offset long, student_id long, question_id long, rating float, broker_ts timestamp"
+    rows = recommend.compare_predictors(spark.createDataFrame([], schema)).collect()
+    assert [(r.n_scored, r.rmse, r.best) for r in rows] == [(0, None, False)] * 3
