@@ -31,25 +31,26 @@ REMEMBERED = 1_100_000  # words whose ids a worker keeps
 LONG_PIECE = 300  # bytes; the query keeps every state of a word, which would grow with the square of its length
 WORDS_AT_ONCE = 40_000
 
+# A token's spot is its word's number times 512 plus its position, so that one key joins neighbours.
 # The session has one thread, so aggregation meets the tokens of a word in the order of the inner query.
 ENCODE_WORDS_SQL = """
 WITH RECURSIVE step AS (
-  SELECT 0 AS turn, word, pos, pos + 1 AS next_pos, id, false AS done FROM first_tokens
+  SELECT spot >> 9 AS word, spot, spot + 1 AS next_spot, id, false AS done FROM first_tokens
   UNION ALL
-  SELECT turn + 1, s.word, pos, CASE WHEN pos = pair_pos THEN after_pair ELSE next_pos END,
-         CASE WHEN pos = pair_pos THEN merged ELSE id END, pair_pos IS NULL
+  SELECT s.word, spot, CASE WHEN spot = pair_spot THEN after_pair ELSE next_spot END,
+         CASE WHEN spot = pair_spot THEN merged ELSE id END, pair_spot IS NULL
   FROM step s LEFT JOIN (
-    SELECT a.word, min(merged) AS merged, min(merged::BIGINT << 32 | a.pos) & 4294967295 AS pair_pos,
-           arg_min(b.pos, merged::BIGINT << 32 | a.pos) AS second_pos,
-           arg_min(b.next_pos, merged::BIGINT << 32 | a.pos) AS after_pair
-    FROM step a JOIN step b ON a.word = b.word AND a.next_pos = b.pos
-    JOIN merges ON a.id = left_id AND b.id = right_id
+    SELECT a.word, min(merged)::INT AS merged, (min(merged << 32 | a.spot) & 4294967295)::INT AS pair_spot,
+           arg_min(b.spot, merged << 32 | a.spot) AS second_spot,
+           arg_min(b.next_spot, merged << 32 | a.spot) AS after_pair
+    FROM step a JOIN step b ON a.next_spot = b.spot
+    JOIN merges ON a.id::BIGINT << 32 | b.id = pair
     GROUP BY a.word
-  ) pair ON s.word = pair.word
-  WHERE NOT done AND pos IS DISTINCT FROM second_pos
+  ) best ON s.word = best.word
+  WHERE NOT done AND spot IS DISTINCT FROM second_spot
 )
 SELECT word, string_agg(id, ' ') AS ids, string_agg(bytes, '') AS decoded
-FROM (SELECT word, id, bytes FROM step JOIN vocabulary USING (id) WHERE done ORDER BY word, pos)
+FROM (SELECT word, id, bytes FROM step JOIN vocabulary USING (id) WHERE done ORDER BY spot)
 GROUP BY word
 """
 
@@ -75,19 +76,18 @@ class WordEncoder:
     def __init__(self, ranks: dict[bytes, int], remembered: int = REMEMBERED):
         self.remembered = remembered
         self.split = splitter(_class_by_library(ranks))
-        self.ids: dict[str, str] = {}
-        self.decoded: dict[str, bytes] = {}
+        self.known: dict[str, tuple[str, bytes]] = {}  # ids and decoded bytes
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.whole = tiktoken.Encoding("whole", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         parts = [(ranks.get(t[:i]), ranks.get(t[i:]), r) for t, r in ranks.items() for i in range(1, len(t))]
         left, right, merged = zip(*[p for p in parts if None not in p])
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        self._load("merges", left_id=left, right_id=right, merged=merged)
-        self._load("vocabulary", id=list(ranks.values()), bytes=[t.hex() for t in ranks])
+        self._load("merges", pair=np.array(left, np.int64) << 32 | np.array(right, np.int64), merged=np.array(merged, np.int64))
+        self._load("vocabulary", id=np.array(list(ranks.values()), np.int32), bytes=[t.hex() for t in ranks])
 
     def _load(self, name: str, **columns) -> None:
-        self.db.register("loaded", pa.table({k: pa.array(v, pa.string() if k == "bytes" else pa.int32()) for k, v in columns.items()}))
+        self.db.register("loaded", pa.table({k: pa.array(v) for k, v in columns.items()}))
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM loaded")
         self.db.unregister("loaded")
 
@@ -97,32 +97,31 @@ class WordEncoder:
         starts = np.cumsum(lengths) - lengths
         self._load(
             "first_tokens",
-            word=np.repeat(np.arange(len(words), dtype=np.int32), lengths),
-            pos=(np.arange(lengths.sum()) - np.repeat(starts, lengths)).astype(np.int32),
+            spot=(np.arange(lengths.sum()) + np.repeat((np.arange(len(words)) << 9) - starts, lengths)).astype(np.int32),
             id=self.byte_ids[np.frombuffer(b"".join(data), np.uint8)],
         )
         for word, ids, decoded in self.db.execute(ENCODE_WORDS_SQL).fetchall():
-            self.ids[words[word]], self.decoded[words[word]] = ids, bytes.fromhex(decoded)
+            self.known[words[word]] = ids, bytes.fromhex(decoded)
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
         """For each text its ids, separated by spaces, and the bytes they decode to."""
         pieces = [self.split(t) for t in texts]
         used = set().union(*pieces)
-        if len(self.ids) + len(used) > self.remembered:
+        if len(self.known) + len(used) > self.remembered:
             # Words learnt first are mostly the frequent ones.
-            kept = (used & self.ids.keys()) | set(itertools.islice(self.ids, self.remembered // 2))
-            for known in (self.ids, self.decoded):
-                for word in known.keys() - kept:
-                    del known[word]
-        new = used - self.ids.keys()
+            kept = used.union(itertools.islice(self.known, self.remembered // 2))
+            for word in self.known.keys() - kept:
+                del self.known[word]
+        new = [w for w in used if w not in self.known]  # a set difference would pass over all remembered words
         for word in [w for w in new if len(w) > LONG_PIECE // 4 and len(w.encode()) > LONG_PIECE]:
             ids = self.whole.encode_ordinary(word)
-            self.ids[word], self.decoded[word] = " ".join(map(str, ids)), b"".join([self.tokens[i] for i in ids])
-        new = [w for w in new if w not in self.ids]
+            self.known[word] = " ".join(map(str, ids)), b"".join([self.tokens[i] for i in ids])
+        new = [w for w in new if w not in self.known]
         for i in range(0, len(new), WORDS_AT_ONCE):
             self._learn(new[i : i + WORDS_AT_ONCE])
         for words in pieces:
-            yield " ".join(map(self.ids.__getitem__, words)), b"".join(map(self.decoded.__getitem__, words))
+            found = list(map(self.known.__getitem__, words))
+            yield " ".join([ids for ids, _ in found]), b"".join([decoded for _, decoded in found])
 
 
 @functools.lru_cache(maxsize=1)
