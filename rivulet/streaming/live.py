@@ -19,10 +19,13 @@ from rivulet.streaming import jobs, stateful
 from rivulet.streaming.runner import all_batches, latest_snapshot, table_stream
 
 
-def _run(spark: SparkSession, data_dir: str, job: Callable, *tables: str) -> str:
-    """Run ``job`` over streams of ``tables`` until nothing is left; returns its output folder."""
+def _run(spark: SparkSession, data_dir: str, job: Callable, *tables: str, files_at_once: int | None = 1000) -> str:
+    """Run ``job`` over streams of ``tables`` until nothing is left; returns its output folder.
+
+    A trigger takes in ``files_at_once`` files of each table, or all of them if that is None.
+    """
     out = run_folder(spark, job.__name__)
-    job(*[table_stream(spark, data_dir, t) for t in tables], out, f"{out}-checkpoint")
+    job(*[table_stream(spark, data_dir, t, files_at_once) for t in tables], out, f"{out}-checkpoint")
     return out
 
 
@@ -82,10 +85,13 @@ def broker_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_auto_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that got the default review because none came within five seconds."""
-    return stateful.read_auto_reviews(
-        spark, _run(spark, data_dir, stateful.auto_review_stream, "timed_orders", "order_reviews")
-    )
+    """Orders that got the default review because none came within five seconds.
+
+    All stored reviews are taken in before the first deadline passes, so the
+    result does not depend on how many files hold them.
+    """
+    out = _run(spark, data_dir, stateful.auto_review_stream, "timed_orders", "order_reviews", files_at_once=None)
+    return stateful.read_auto_reviews(spark, out)
 
 
 def dimension_refresh(spark: SparkSession, data_dir: str, seconds: float = 5) -> DataFrame:

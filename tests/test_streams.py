@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,6 +173,23 @@ def test_late_orders_are_reviewed_once(spark, run_dir):
     assert sorted((r.order_id, r.due_ms) for r in got.collect()) == [("a", 6_000), ("b", 65_000), ("late", 7_000)]
 
 
+def test_stored_reviews_count_however_many_files_hold_them(spark, tmp_path):
+    """Orders and reviews made up for the test: the only timely review lies in the newest of 2,100 files."""
+    orders = [("rated", 1, 1_000), ("unrated", 2, 1_000), ("newest", 3, 60_000)]
+    pq.write_table(
+        pa.table(dict(zip(("order_id", "user_id", "event_ms"), map(list, zip(*orders))))), tmp_path / "timed_orders.parquet"
+    )
+    reviews = tmp_path / "order_reviews.parquet"
+    reviews.mkdir()
+    for i in range(2_100):
+        order_id = "rated" if i == 2_099 else "nobody"
+        path = reviews / f"part-{i:05d}.parquet"
+        pq.write_table(pa.table({"order_id": [order_id], "review_ms": [2_000]}), path)
+        os.utime(path, (1_700_000_000 + i,) * 2)
+    found = live.order_auto_review(spark, str(tmp_path)).collect()
+    assert [(r.order_id, r.due_ms) for r in found] == [("unrated", 6_000)]
+
+
 LIVE_JOBS = {
     "sales_dashboard": sales,
     "answer_stream_reports": answers,
