@@ -2,8 +2,7 @@
 
 A vector is represented by the order in which it sees a set of pivots.  It is
 posted in the inverted files of its nearest pivots; a query reads the files of
-its own nearest pivots, ranks the postings by the footrule distance between the
-pivot orders, and measures the best of them exactly.
+its own nearest pivots and measures every posting in them.
 """
 
 from __future__ import annotations
@@ -23,11 +22,11 @@ from rivulet.tables import read_table
 NEIGHBOURS = 5
 QUERY_STEP = 50
 PIVOTS = 128  # sampled from the table
-ORDER = 24  # nearest pivots that describe a vector
 POSTED = 10  # inverted files that hold it
 READ = 20  # inverted files that a query reads
-RERANKED = 500  # postings measured exactly, per query and file block
 FILE_ROWS = 10_000  # longer files are cut into blocks
+QUERIES_AT_ONCE = 256
+ROUNDING = 1e-9  # more than a matrix product's scores can be off
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
@@ -54,47 +53,44 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def pivot_order(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Numbers of the nearest pivots of each vector, nearest first."""
-    return np.argsort(-(_unit(vectors) @ pivots.T), axis=1, kind="stable")[:, :ORDER]
+    """Numbers of the READ nearest pivots of each vector, nearest first."""
+    return np.argsort(-(_unit(vectors) @ pivots.T), axis=1, kind="stable")[:, :READ]
 
 
-def search_file(queries: tuple[np.ndarray, ...], posted: tuple[np.ndarray, ...], pivots: int) -> Iterator[tuple]:
+def search_file(queries: tuple[np.ndarray, ...], posted: tuple[np.ndarray, ...]) -> Iterator[tuple]:
     """Best postings of one inverted file for each query: (query_id, vec_ids, scores).
 
-    Both sides are (ids, pivot orders, vectors).  Pivots missing from an order count as its end.
+    Both sides are (ids, vectors).  Every posting is measured.
     """
-    order = np.argsort(posted[0], kind="stable")
-    ids, orders, vectors = (x[order] for x in posted)
-    places = np.full((len(ids), pivots), orders.shape[1], np.int16)
-    np.put_along_axis(places, orders, np.arange(orders.shape[1], dtype=np.int16)[None], axis=1)
-    vectors = _unit(vectors)
-    own_places = np.arange(orders.shape[1], dtype=np.int16)
-    for query_id, query_order, query in zip(queries[0], queries[1], _unit(queries[2])):
-        footrule = np.abs(places[:, query_order] - own_places).sum(axis=1)
-        footrule[ids == query_id] = np.iinfo(footrule.dtype).max
-        near = np.argsort(footrule, kind="stable")[: RERANKED + 1]
-        near = near[ids[near] != query_id][:RERANKED]
-        # Row sums, unlike a matrix product, give equal vectors equal scores.
-        scores = (vectors[near] * query).sum(axis=1)
-        best = np.lexsort((ids[near], -scores))[:NEIGHBOURS]
-        yield query_id, ids[near[best]], scores[best]
+    ids, vectors = posted[0], _unit(posted[1])
+    asked = _unit(queries[1])
+    for start in range(0, len(asked), QUERIES_AT_ONCE):
+        part = slice(start, start + QUERIES_AT_ONCE)
+        for query_id, query, rough in zip(queries[0][part], asked[part], asked[part] @ vectors.T):
+            rough[ids == query_id] = -np.inf
+            last = max(0, len(ids) - NEIGHBOURS)
+            near = np.flatnonzero(rough >= max(np.partition(rough, last)[last] - ROUNDING, -2))
+            # Row sums, unlike a matrix product, give equal vectors equal scores.
+            scores = (vectors[near] * query).sum(axis=1)
+            best = np.lexsort((ids[near], -scores))[:NEIGHBOURS]
+            yield query_id, ids[near[best]], scores[best]
 
 
 def _search(index: DataFrame, queries: DataFrame, pivots: int, read: int) -> DataFrame:
     """query_id, vec_id and score of the neighbours found in the ``read`` nearest files of each query."""
-    files = index.select("vec_id", "pivots", "vector", F.explode(F.slice("pivots", 1, POSTED)).alias("file"))
+    files = index.select("vec_id", "vector", F.explode(F.slice("pivots", 1, POSTED)).alias("file"))
     blocks = files.groupBy("file").agg(F.ceil(F.count(F.lit(1)) / FILE_ROWS).cast("int").alias("blocks"))
     postings = files.join(blocks, "file").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     nearest = F.explode(F.slice("pivots", 1, read) if read < pivots else F.sequence(F.lit(0), F.lit(pivots - 1)))
-    asked = queries.select("vec_id", "pivots", "vector", nearest.alias("file")).join(blocks, "file")
+    asked = queries.select("vec_id", "vector", nearest.alias("file")).join(blocks, "file")
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def search(asked: pa.Table, posted: pa.Table) -> pa.Table:
         sides = []
         for table in (asked, posted):
-            columns = [table[c].combine_chunks() for c in ("vec_id", "pivots", "vector")]
-            sides.append((columns[0].to_numpy(), _matrix(columns[1]), _matrix(columns[2])) if len(table) else None)
-        found = list(search_file(*sides, pivots)) if None not in sides else []
+            columns = [table[c].combine_chunks() for c in ("vec_id", "vector")]
+            sides.append((columns[0].to_numpy(), _matrix(columns[1])) if len(table) else None)
+        found = list(search_file(*sides)) if None not in sides else []
         return pa.table(
             {
                 "query_id": pa.array([q for q, ids, _ in found for _ in ids], pa.int64()),
@@ -103,7 +99,7 @@ def _search(index: DataFrame, queries: DataFrame, pivots: int, read: int) -> Dat
             }
         )
 
-    columns = ["file", "block", "vec_id", "pivots", "vector"]
+    columns = ["file", "block", "vec_id", "vector"]
     # Both sides come from one table; new column identities keep them apart.
     asked, postings = (side.select(*[F.col(c).alias(c) for c in columns]).toDF(*columns) for side in (asked, postings))
     pairs = asked.groupBy("file", "block").cogroup(postings.groupBy("file", "block"))

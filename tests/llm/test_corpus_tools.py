@@ -203,6 +203,16 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert [found[100][k] for k in range(1, 6)] == [101, 102, 103, 104, 105]
 
 
+def test_copies_do_not_hide_nearer_vectors():
+    rng = np.random.default_rng(2)
+    vectors = np.repeat(rng.normal(size=(1, 16)), 2506, axis=0)  # 2,500 copies, then six vectors that are closer to each other
+    vectors[2500:] += 1e-4 * rng.normal(size=16) + 1e-6 * rng.normal(size=(6, 16))
+    ids = np.arange(2506)
+    (_, found, _), (_, copies, _) = neighbours.search_file((ids[[2500, 7]], vectors[[2500, 7]]), (ids, vectors))
+    assert set(found.tolist()) == {2501, 2502, 2503, 2504, 2505}
+    assert copies.tolist() == [0, 1, 2, 3, 4]
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(i, [1.0, float(i)]) for i in (0, 1, 2)], "vec_id bigint, embedding array<float>")
     assert [(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(few).orderBy("rank").collect()] == [(0, 1), (0, 2)]
