@@ -124,14 +124,12 @@ def learn_languages(docs: DataFrame) -> LanguageFilter | None:
                 own = [texts[i] for i in np.flatnonzero(names == name)]
                 for a, b in _portions(own):
                     grams, n = np.unique(np.concatenate(gram_hashes(own[a:b])[0]), return_counts=True)
-                    often = n > 1
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([name] * int(often.sum()), pa.string()), grams[often].view(np.int64), n[often]],
-                        ["lang", "gram", "n"],
+                        [pa.array([name] * len(n), pa.string()), grams.view(np.int64), n], ["lang", "gram", "n"]
                     )
 
     grams = sample.select("lang", "text").mapInArrow(count, "lang string, gram bigint, n bigint")
-    grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 1")
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     top = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     grams = grams.withColumns({"share": share, "top": top}).where(F.col("top") <= 2 * GRAMS)

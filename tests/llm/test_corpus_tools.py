@@ -109,6 +109,13 @@ def test_languages_are_learnt_and_texts_without_letters_stay_unknown(spark, docs
     assert {r.lang_pred for r in languages.identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_languages_are_learnt_from_scattered_documents(spark):
+    texts = ["quick brown fox", "zwölf boxkämpfer jagen"]
+    rows = [(i, texts[i % 2], ("en", "de")[i % 2], "s", 0, "", 0) for i in range(20)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), SCHEMA)  # one document per partition
+    assert languages.learn_languages(table).predict(texts)[0] == ["en", "de"]
+
+
 def test_toxicity_does_not_hold_groups_against_a_text(spark, docs, empty):
     rows, labels = [], []
     for i in range(300):  # made-up comments: insults mostly aim at one group, which is also named neutrally
