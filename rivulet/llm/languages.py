@@ -68,34 +68,38 @@ def _portions(texts: list[str]) -> Iterator[tuple[int, int]]:
 
 @dataclass
 class LanguageFilter:
-    """``masks[slot]`` has bit i set if an n-gram typical of ``languages[i]`` falls on the slot."""
+    """``masks[0, slot]`` has bit i set if an n-gram typical of ``languages[i]`` falls on the slot.
+
+    Languages beyond the bits of a mask go on in ``masks[1]`` and so on.
+    """
 
     languages: list[str]
     masks: np.ndarray
 
     @classmethod
     def of(cls, languages: list[str], grams: list[np.ndarray]) -> LanguageFilter:
-        if len(languages) > 64:
-            raise ValueError("the filter holds at most 64 languages")
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= len(languages))
-        masks = np.zeros(1 << SLOT_BITS, kind)
+        kinds = (np.uint8, np.uint16, np.uint32, np.uint64)
+        kind = next((t for t in kinds if np.iinfo(t).bits >= len(languages)), np.uint64)
+        bits = np.iinfo(kind).bits
+        masks = np.zeros((-(-len(languages) // bits), 1 << SLOT_BITS), kind)
         for i, hashes in enumerate(grams):
             for slots in _slots(hashes):
-                masks[slots] |= kind(1 << i)
+                masks[i // bits, slots] |= kind(1 << i % bits)
         return cls(languages, masks)
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The language of each text and its part of the corrected hits of all languages."""
         hashes, starts = gram_hashes(texts)
         kind = self.masks.dtype.type
-        chance = np.array([((self.masks >> kind(i)) & kind(1)).mean() ** 2 for i in range(len(self.languages))])
+        places = [divmod(i, np.iinfo(kind).bits) for i in range(len(self.languages))]
+        chance = np.array([((self.masks[row] >> kind(bit)) & kind(1)).mean() ** 2 for row, bit in places])
         total = np.diff(np.append(starts, len(hashes[0]))) * len(hashes)
         hits = np.zeros((len(self.languages), len(texts)))
         for grams in hashes:
             first, second = _slots(grams)
-            found = self.masks[first] & self.masks[second]
-            for i in range(len(self.languages)):
-                hits[i] += np.add.reduceat((found >> kind(i)) & kind(1), starts, dtype=np.int64)
+            found = [masks[first] & masks[second] for masks in self.masks]
+            for i, (row, bit) in enumerate(places):
+                hits[i] += np.add.reduceat((found[row] >> kind(bit)) & kind(1), starts, dtype=np.int64)
         hits = np.maximum(0, (hits - chance[:, None] * total) / (1 - chance[:, None]))
         best, sums = hits.argmax(axis=0), hits.sum(axis=0)
         score = np.where(sums > 0, hits.max(axis=0) / np.maximum(sums, 1e-9), 1 / len(self.languages))

@@ -109,6 +109,13 @@ def test_languages_are_learnt_and_texts_without_letters_stay_unknown(spark, docs
     assert {r.lang_pred for r in languages.identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_more_languages_than_bits_of_a_number():
+    names = [f"l{i}" for i in range(150)]
+    texts = ["".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=60)) for i in range(150)]
+    model = languages.LanguageFilter.of(names, [np.concatenate(languages.gram_hashes([t])[0]) for t in texts])
+    assert model.predict(texts)[0] == names
+
+
 def test_languages_are_learnt_from_scattered_documents(spark):
     texts = ["quick brown fox", "zwölf boxkämpfer jagen"]
     rows = [(i, texts[i % 2], ("en", "de")[i % 2], "s", 0, "", 0) for i in range(20)]
