@@ -100,8 +100,8 @@ def quarantined_records(records: DataFrame) -> DataFrame:
     )
 
 
-def load_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_answers(distinct_records(read_table(spark, data_dir, "answer_feed")))
+def load_answers(spark: SparkSession, data_dir: str, topic_table: str = "answer_feed") -> DataFrame:
+    return decode_answers(distinct_records(read_table(spark, data_dir, topic_table)))
 
 
 def answer_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.timefmt import local_date
-from rivulet.plans.answers import decode_answers, hash_split, load_answers, rmse, to_ratings
+from rivulet.plans.answers import hash_split, load_answers, rmse, to_ratings
 from rivulet.session import checkpoint_root, run_folder
-from rivulet.sources.broker import distinct_records
 from rivulet.tables import read_table
 
 MODEL_NAME = "question_recommender"
@@ -31,8 +30,9 @@ RMSE_GATE = 1.5
 REGISTRY_SCHEMA = "name string, version bigint, path string, rmse double, published_at timestamp"
 
 
-def ratings_with_split(spark: SparkSession, data_dir: str, seed: int = 11) -> DataFrame:
-    return hash_split(to_ratings(load_answers(spark, data_dir)), ["partition", "offset"], 0.2, seed)
+def ratings_with_split(spark: SparkSession, data_dir: str, seed: int = 11, topic_table: str = "answer_feed") -> DataFrame:
+    answers = load_answers(spark, data_dir, topic_table)
+    return hash_split(to_ratings(answers), ["partition", "offset"], 0.2, seed)
 
 
 def als_estimator(
@@ -139,8 +139,8 @@ def predict(model: CenteredModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def _trained(spark: SparkSession, data_dir: str):
-    rated = ratings_with_split(spark, data_dir)
+def _trained(spark: SparkSession, data_dir: str, topic_table: str = "answer_feed"):
+    rated = ratings_with_split(spark, data_dir, topic_table=topic_table)
     train_rows = rated.where(F.col("split") == "train")
     test_rows = rated.where(F.col("split") == "test")
     return rated, train_rows, test_rows, train(train_rows)
@@ -153,8 +153,8 @@ def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out rows scored by the trained model."""
-    _, _, test_rows, model = _trained(spark, data_dir)
+    """Held-out practice answers scored by a model of the others."""
+    _, _, test_rows, model = _trained(spark, data_dir, "practice_answers")
     return predict(model, test_rows)
 
 
@@ -234,7 +234,7 @@ def compare_predictors(ratings: DataFrame, test_hours: int = 24) -> DataFrame:
 
 
 def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    answers = decode_answers(distinct_records(read_table(spark, data_dir, "practice_answers")))
+    answers = load_answers(spark, data_dir, "practice_answers")
     return compare_predictors(to_ratings(answers, keep=["broker_ts"]))
 
 

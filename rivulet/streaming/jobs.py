@@ -1,7 +1,8 @@
 """Stream forms of the jobs: the same plans as the batch forms, run incrementally.
 
 Each job takes a streaming DataFrame (see ``runner.table_stream``), an
-output folder and a checkpoint folder of its own.  Stateful results
+output folder and a checkpoint folder of its own, and ``every`` to keep it
+running (see ``runner.run_stream``).  Stateful results
 (counts, leaderboards, day totals) are re-emitted whole every trigger;
 row-level results are appended per batch.  Every batch is written to a
 folder named by its batch id, so a batch replayed after a restart replaces
@@ -26,8 +27,7 @@ from rivulet.streaming.runner import (
     all_batches,
     batch_path,
     latest_snapshot,
-    run_available_now,
-    run_every,
+    run_stream,
     snapshot_writer,
     table_stream,
     with_batch,
@@ -49,7 +49,7 @@ def distinct_stream_records(records: DataFrame) -> DataFrame:
 # Cumulative counts, all keys every trigger
 
 
-def word_count_stream(docs: DataFrame, out: str, checkpoint: str):
+def word_count_stream(docs: DataFrame, out: str, checkpoint: str, every: float | None = None):
     """Cumulative word counts of a document stream.
 
     Each trigger writes only the words whose count changed, with their new
@@ -58,7 +58,7 @@ def word_count_stream(docs: DataFrame, out: str, checkpoint: str):
     table: a word's count is the one from the newest batch that touched it.
     """
     counts = words.count_words(words.document_lines(docs))
-    return run_available_now(counts, checkpoint, snapshot_writer(out, with_batch), output_mode="update")
+    return run_stream(counts, checkpoint, snapshot_writer(out, with_batch), output_mode="update", every=every)
 
 
 WORD_COUNT_SCHEMA = "word string, count bigint, batch_id bigint"
@@ -77,11 +77,11 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_word_counts(spark, out)
 
 
-def station_count_stream(records: DataFrame, out: str, checkpoint: str):
+def station_count_stream(records: DataFrame, out: str, checkpoint: str, every: float | None = None):
     """Cumulative call count per station; every station seen so far is written every trigger."""
     calls = distinct_stream_records(records.where(F.col("topic") == topics.CALLS_TOPIC))
     counts = topics.calls_per_station(calls)
-    return run_available_now(counts, checkpoint, snapshot_writer(out), output_mode="complete")
+    return run_stream(counts, checkpoint, snapshot_writer(out), output_mode="complete", every=every)
 
 
 def _ranked(key: str, order_desc: str, k: int):
@@ -91,7 +91,7 @@ def _ranked(key: str, order_desc: str, k: int):
     return rank
 
 
-def page_leaderboard_stream(records: DataFrame, out: str, checkpoint: str, k: int = 10):
+def page_leaderboard_stream(records: DataFrame, out: str, checkpoint: str, k: int = 10, every: float | None = None):
     """Ten most successful pages over all messages so far, re-ranked every trigger."""
     pages = distinct_stream_records(records.where(F.col("topic") == topics.PAGES_TOPIC))
     ok = topics.decode_pages(pages, keep_non_objects=False).where(
@@ -103,10 +103,10 @@ def page_leaderboard_stream(records: DataFrame, out: str, checkpoint: str, k: in
     def ranked(batch, batch_id):
         return rank(batch, batch_id).select("rank", "page_id", "hits")
 
-    return run_available_now(counts, checkpoint, snapshot_writer(out, ranked), output_mode="complete")
+    return run_stream(counts, checkpoint, snapshot_writer(out, ranked), output_mode="complete", every=every)
 
 
-def answer_report_streams(records: DataFrame, out: str, checkpoint: str, k: int = 10) -> list:
+def answer_report_streams(records: DataFrame, out: str, checkpoint: str, k: int = 10, every: float | None = None) -> list:
     """The four answer reports as four queries, each with its own checkpoint and output folder."""
     decoded = answer_plans.decode_answers(distinct_stream_records(records))
     earliest = F.struct(*[F.col(c) for c in answer_plans.EARLIEST])
@@ -156,8 +156,8 @@ def answer_report_streams(records: DataFrame, out: str, checkpoint: str, k: int
             )
 
         queries.append(
-            run_available_now(
-                agg, f"{checkpoint}/{report}", snapshot_writer(f"{out}/{report}", ranked), output_mode="complete"
+            run_stream(
+                agg, f"{checkpoint}/{report}", snapshot_writer(f"{out}/{report}", ranked), output_mode="complete", every=every
             )
         )
     return queries
@@ -175,18 +175,18 @@ def read_answer_reports(spark: SparkSession, out: str) -> DataFrame:
 # Row-level ETL, appended per batch
 
 
-def call_log_stream(records: DataFrame, out: str, checkpoint: str, needle: str = "success"):
+def call_log_stream(records: DataFrame, out: str, checkpoint: str, needle: str = "success", every: float | None = None):
     """Forward call records whose raw value contains ``needle``; payload unchanged."""
     calls = distinct_stream_records(records.where(F.col("topic") == topics.CALLS_TOPIC))
     kept = topics.calls_with_text(calls, needle)
-    return run_available_now(kept, checkpoint, snapshot_writer(out), output_mode="append")
+    return run_stream(kept, checkpoint, snapshot_writer(out), output_mode="append", every=every)
 
 
-def page_status_stream(records: DataFrame, out: str, checkpoint: str):
+def page_status_stream(records: DataFrame, out: str, checkpoint: str, every: float | None = None):
     """Decode page-status messages, keep exact 'success' ones and encode them as JSON."""
     pages = distinct_stream_records(records.where(F.col("topic") == topics.PAGES_TOPIC))
     ok = topics.successful_pages(topics.decode_pages(pages, keep_non_objects=False))
-    return run_available_now(ok, checkpoint, snapshot_writer(out), output_mode="append")
+    return run_stream(ok, checkpoint, snapshot_writer(out), output_mode="append", every=every)
 
 
 def _write_both(main: str, aside: str, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]]):
@@ -203,7 +203,7 @@ def _write_both(main: str, aside: str, split: Callable[[DataFrame], tuple[DataFr
     return write
 
 
-def answer_ingest_stream(records: DataFrame, out: str, checkpoint: str):
+def answer_ingest_stream(records: DataFrame, out: str, checkpoint: str, every: float | None = None):
     """Typed answers (``out/answers``) and, with their offsets, the records that are no JSON object (``out/quarantine``)."""
 
     def split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -211,7 +211,7 @@ def answer_ingest_stream(records: DataFrame, out: str, checkpoint: str):
         return answers, answer_plans.quarantined_records(batch)
 
     write = _write_both(f"{out}/answers", f"{out}/quarantine", split)
-    return run_available_now(distinct_stream_records(records), checkpoint, write)
+    return run_stream(distinct_stream_records(records), checkpoint, write, every=every)
 
 
 def read_answers(spark: SparkSession, out: str) -> DataFrame:
@@ -223,7 +223,7 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return all_batches(spark, f"{out}/quarantine", RECORD_SCHEMA)
 
 
-def quarantine_count_stream(records: DataFrame, out: str, checkpoint: str):
+def quarantine_count_stream(records: DataFrame, out: str, checkpoint: str, every: float | None = None):
     """Per micro-batch, the records it brought and how many of them are no JSON object."""
 
     def count(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -231,12 +231,12 @@ def quarantine_count_stream(records: DataFrame, out: str, checkpoint: str):
         counts = batch.agg(F.count(F.lit(1)).alias("records"), F.count_if(~decodable).alias("quarantined"))
         return with_batch(counts, batch_id).select("batch_id", "records", "quarantined").where(F.col("records") > 0)
 
-    return run_available_now(distinct_stream_records(records), checkpoint, snapshot_writer(out, count))
+    return run_stream(distinct_stream_records(records), checkpoint, snapshot_writer(out, count), every=every)
 
 
-def record_line_stream(records: DataFrame, out: str, checkpoint: str):
+def record_line_stream(records: DataFrame, out: str, checkpoint: str, every: float | None = None):
     """Each record as one line of text, once, resuming after the last record written."""
-    return run_available_now(record_line(records), checkpoint, snapshot_writer(out))
+    return run_stream(record_line(records), checkpoint, snapshot_writer(out), every=every)
 
 
 # ---------------------------------------------------------------------------
@@ -279,7 +279,7 @@ class RefreshedTable:
     def __enter__(self) -> "RefreshedTable":
         self.refresh()
         clock = self.spark.readStream.format("rate").load()
-        self._timer = run_every(clock, f"{self.folder}-clock", lambda _ticks, _id: self.refresh(), self.seconds)
+        self._timer = run_stream(clock, f"{self.folder}-clock", lambda _ticks, _id: self.refresh(), every=self.seconds)
         return self
 
     def __exit__(self, *_error) -> None:
@@ -295,7 +295,7 @@ def _local_day_window() -> F.Column:
     return F.window("sold_at", "1 day", "1 day", start)
 
 
-def sales_board_stream(ticks: DataFrame, out: str, checkpoint: str, k: int = 3):
+def sales_board_stream(ticks: DataFrame, out: str, checkpoint: str, k: int = 3, every: float | None = None):
     """Day-to-date category totals merged into a snapshot table and ranked every trigger.
 
     The stream keeps one sum per day and category and the ids of the sales in
@@ -321,7 +321,7 @@ def sales_board_stream(ticks: DataFrame, out: str, checkpoint: str, k: int = 3):
         current = spark.read.parquet(batch_path(snap_dir, batch_id))
         sales.board(current, k).write.mode("overwrite").parquet(batch_path(board_dir, batch_id))
 
-    return run_available_now(updates, checkpoint, merge, output_mode="update")
+    return run_stream(updates, checkpoint, merge, output_mode="update", every=every)
 
 
 def _snapshot_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
@@ -376,7 +376,7 @@ def recommend_answers(answers: DataFrame, model: recommend.CenteredModel, k: int
     return joined.select("partition", "offset", "student_id", "question_id", "score", "answer_time", "recommendations")
 
 
-def recommendation_stream(records: DataFrame, registry: str, out: str, checkpoint: str, k: int = 10):
+def recommendation_stream(records: DataFrame, registry: str, out: str, checkpoint: str, k: int = 10, every: float | None = None):
     """Per micro-batch: decode answers, recommend with the current model, append to ``out``."""
     spark = records.sparkSession
     decoded = answer_plans.decode_answers(distinct_stream_records(records))
@@ -387,7 +387,7 @@ def recommendation_stream(records: DataFrame, registry: str, out: str, checkpoin
             return
         recommend_answers(batch, model, k).write.mode("overwrite").parquet(batch_path(out, batch_id))
 
-    return run_available_now(decoded, checkpoint, write, output_mode="append")
+    return run_stream(decoded, checkpoint, write, output_mode="append", every=every)
 
 
 RECOMMENDED_ANSWER_SCHEMA = (

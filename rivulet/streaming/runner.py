@@ -59,63 +59,84 @@ def snapshot_writer(out: str, transform: Callable[[DataFrame, int], DataFrame] |
     return write
 
 
-def run_available_now(
+def run_stream(
     df: DataFrame,
     checkpoint: str,
     write_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
-    name: str | None = None,
+    every: float | None = None,
 ) -> StreamingQuery:
-    """Process everything available now in micro-batches, then stop; returns the finished query."""
-    writer = (
-        df.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-    )
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    """Run a stream in micro-batches and return its query.
+
+    Without ``every`` it takes in all there is now, then stops.  With it, the
+    query keeps running and looks for new input every so many seconds until the
+    caller stops it; started again with the same checkpoint, it goes on where it
+    was.
+    """
+    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
+    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    query = writer.foreachBatch(write_batch).trigger(**trigger).start()
+    if every is None:
+        query.awaitTermination()
     return query
 
 
-def run_every(
-    df: DataFrame,
-    checkpoint: str,
-    write_batch: Callable[[DataFrame, int], None],
-    seconds: float,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Start a long-running query that triggers every ``seconds``; the caller stops it."""
-    return (
-        df.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(processingTime=f"{seconds} seconds")
-        .start()
-    )
-
-
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame | None:
-    """The output of the newest batch written under ``out``, or None before the first batch."""
+def _batches(spark: SparkSession, out: str) -> list[str]:
+    """Names of the batch folders under ``out``, oldest first."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(out)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return None
-    batches = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("batch="))
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("batch="))
+
+
+class CarriedTable:
+    """A small table that each micro-batch of a stream hands on to the next.
+
+    A batch reads what the batches before it left and writes its own version, so
+    one that is repeated after a failure starts from the same rows and replaces
+    what it wrote.  Versions that no repetition can need any more are removed if
+    this object wrote them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self.spark, self.folder, self.schema = spark, folder, schema
+        self._written: list[int] = []
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows that the last batch before ``batch_id`` left; none at first."""
+        this = batch_path(self.folder, batch_id).rsplit("/", 1)[1]
+        earlier = [name for name in _batches(self.spark, self.folder) if name < this]
+        if not earlier:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{earlier[-1]}")
+
+    def latest(self) -> DataFrame:
+        return self.before(10**12 - 1)
+
+    def save(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(batch_path(self.folder, batch_id))
+        self._written = [b for b in self._written if b != batch_id] + [batch_id]
+        while len(self._written) > 2:
+            remove_folder(self.spark, batch_path(self.folder, self._written.pop(0)))
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def latest_snapshot(spark: SparkSession, out: str) -> DataFrame | None:
+    """The output of the newest batch written under ``out``, or None before the first batch."""
+    batches = _batches(spark, out)
     return spark.read.parquet(f"{out.rstrip('/')}/{batches[-1]}") if batches else None
 
 
 def all_batches(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
     """Every batch folder's rows together (for append-style outputs)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(out)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    if not _batches(spark, out):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(out).drop("batch") if schema else spark.read.parquet(out)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from rivulet.session import ship_package
-from rivulet.streaming.runner import all_batches, batch_path, run_available_now
+from rivulet.streaming.runner import all_batches, batch_path, run_stream
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -144,6 +144,7 @@ def auto_review_stream(
     checkpoint: str,
     interval_ms: int = 5000,
     delay: str = "0 seconds",
+    every: float | None = None,
 ):
     """Run the review deadline over order and review streams; each batch's auto-reviews go to its own folder.
 
@@ -158,7 +159,7 @@ def auto_review_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_path(out, batch_id))
 
-    return run_available_now(result, checkpoint, write, output_mode="append")
+    return run_stream(result, checkpoint, write, output_mode="append", every=every)
 
 
 def read_auto_reviews(spark: SparkSession, out: str) -> DataFrame:

@@ -72,3 +72,15 @@ def test_comparison_without_common_students_has_no_errors(spark, data_root):
     schema = "partition int, offset long, student_id long, question_id long, rating float, broker_ts timestamp"
     rows = recommend.compare_predictors(spark.createDataFrame([], schema)).collect()
     assert [(r.n_scored, r.rmse, r.best) for r in rows] == [(0, None, False)] * 3
+
+
+def test_predictions_of_practice_answers_beat_a_constant(spark, sf001):
+    scored = recommend.als_predict(spark, sf001).persist()
+    rated = recommend.ratings_with_split(spark, sf001, topic_table="practice_answers")
+    train_rows, test_rows = (rated.where(F.col("split") == name) for name in ("train", "test"))
+    known = test_rows.join(train_rows.select("student_id").distinct(), "student_id", "left_semi")
+    known = known.join(train_rows.select("question_id").distinct(), "question_id", "left_semi")
+    columns = ["partition", "offset", "student_id", "question_id", "rating"]
+    assert sorted(scored.select(columns).collect()) == sorted(known.select(columns).collect())
+    error, constant = (answers.rmse(rows).first()["rmse"] for rows in (scored, scored.withColumn("prediction", F.lit(2.0))))
+    assert error <= 1.5 and error < constant
