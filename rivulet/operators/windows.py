@@ -43,16 +43,20 @@ def classify_lateness(
     size_ms: int,
     delay_ms: int,
     lateness_ms: int = 0,
+    seen_ms: int | None = None,
 ) -> DataFrame:
     """Tag each row on time, late-but-counted or too late, as a watermarked window would.
 
     With ``E`` the end of the row's window and ``M`` the prior maximum event
     time, a row is on time if ``M < E + delay``, late but counted if
     ``E + delay <= M < E + delay + lateness``, and too late otherwise.
+    ``seen_ms`` is the largest event time of rows that came before all of ``df``.
     Adds ``window_start``, ``window_end``, ``prior_max`` and ``lateness``.
     """
     start, end = window_bounds(ts_ms, size_ms)
     w = with_prior_max(df, seq, ts_ms).withColumn("window_start", start).withColumn("window_end", end)
+    if seen_ms is not None:
+        w = w.withColumn("prior_max", F.greatest("prior_max", F.lit(seen_ms)))
     m, e = F.col("prior_max"), F.col("window_end")
     kind = (
         F.when(m.isNull() | (m < e + F.lit(delay_ms)), F.lit(ON_TIME))

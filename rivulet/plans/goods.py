@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.versions import latest_version
-from rivulet.operators.windows import window_bounds
 from rivulet.tables import read_table
 
 PAIR_COLUMNS = [
@@ -46,41 +45,61 @@ def _priced(joined: DataFrame) -> DataFrame:
     return joined.withColumn("count", count).withColumn("total_money", count * F.col("goods_price"))
 
 
-def _sides(goods: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    g = goods.select("goods_id", "goods_name", "goods_price", F.col("event_ms").alias("goods_event_ms"))
-    i = orders.select(
-        F.col("goods_id").alias("i_goods_id"), "item_id", "count", F.col("event_ms").alias("item_event_ms")
+def _sides(goods: DataFrame, orders: DataFrame, delay: str | None) -> tuple[DataFrame, DataFrame]:
+    """Both tables with their event time; on streams, rows may be ``delay`` late."""
+    timed = [df.withColumn("event_time", F.timestamp_millis("event_ms")) for df in (goods, orders)]
+    if delay is not None:
+        timed = [df.withWatermark("event_time", delay) for df in timed]
+    g = timed[0].select(
+        "goods_id", "goods_name", "goods_price", F.col("event_ms").alias("goods_event_ms"), F.col("event_time").alias("g_time")
+    )
+    i = timed[1].select(
+        F.col("goods_id").alias("i_goods_id"),
+        "item_id",
+        "count",
+        F.col("event_ms").alias("item_event_ms"),
+        F.col("event_time").alias("i_time"),
     )
     return g, i
 
 
-def window_join(goods: DataFrame, orders: DataFrame, size_ms: int = 5000) -> DataFrame:
-    """Every offer-item pair sharing a goods id and a tumbling event-time window."""
-    g, i = _sides(goods, orders)
-    g = g.withColumn("g_window", window_bounds("goods_event_ms", size_ms)[0])
-    i = i.withColumn("i_window", window_bounds("item_event_ms", size_ms)[0])
+def window_join(goods: DataFrame, orders: DataFrame, size_ms: int = 5000, delay: str | None = None) -> DataFrame:
+    """Every offer-item pair sharing a goods id and a tumbling event-time window.
+
+    Give ``delay`` to join two streams: a window's rows are let go of once both
+    streams are that far past its end.
+    """
+    g, i = _sides(goods, orders, delay)
+    g = g.withColumn("g_window", F.window("g_time", f"{size_ms} milliseconds"))
+    i = i.withColumn("i_window", F.window("i_time", f"{size_ms} milliseconds"))
     joined = g.join(i, (g["goods_id"] == i["i_goods_id"]) & (g["g_window"] == i["i_window"]), "inner")
-    out = _priced(joined)
-    return out.select(F.timestamp_millis("g_window").alias("window_start"), *PAIR_COLUMNS)
+    return _priced(joined).select(F.col("g_window.start").alias("window_start"), *PAIR_COLUMNS)
 
 
 def goods_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_join(offers(spark, data_dir), items(spark, data_dir))
 
 
-def interval_join(goods: DataFrame, orders: DataFrame, before_ms: int = 2000, after_ms: int = 1000) -> DataFrame:
-    """Every pair with equal goods id and ``goods - before <= item <= goods + after``."""
+def interval_join(
+    goods: DataFrame, orders: DataFrame, before_ms: int = 2000, after_ms: int = 1000, delay: str | None = None
+) -> DataFrame:
+    """Every pair with equal goods id and ``goods - before <= item <= goods + after``.
+
+    Give ``delay`` to join two streams: a row is let go of once both streams are
+    that far past the last time that could match it.
+    """
     width = before_ms + after_ms
-    g, i = _sides(goods, orders)
+    g, i = _sides(goods, orders, delay)
     lo = F.floor((F.col("goods_event_ms") - F.lit(before_ms)) / F.lit(width)).cast("bigint")
     hi = F.floor((F.col("goods_event_ms") + F.lit(after_ms)) / F.lit(width)).cast("bigint")
     g = g.withColumn("bucket", F.explode(F.sequence(lo, hi)))
     i = i.withColumn("i_bucket", F.floor(F.col("item_event_ms") / F.lit(width)).cast("bigint"))
+    before, after = (F.expr(f"INTERVAL {ms} MILLISECONDS") for ms in (before_ms, after_ms))
     cond = (
         (g["goods_id"] == i["i_goods_id"])
         & (g["bucket"] == i["i_bucket"])
-        & (i["item_event_ms"] >= g["goods_event_ms"] - F.lit(before_ms))
-        & (i["item_event_ms"] <= g["goods_event_ms"] + F.lit(after_ms))
+        & (i["i_time"] >= g["g_time"] - before)
+        & (i["i_time"] <= g["g_time"] + after)
     )
     return _priced(g.join(i, cond, "inner")).select(*PAIR_COLUMNS)
 

@@ -233,19 +233,18 @@ def window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_members(orders(spark, data_dir))
 
 
-def late_window_sums(df: DataFrame, size_ms: int = 5000, delay_ms: int = 3000, lateness_ms: int = 3000) -> DataFrame:
-    """Window sums that late rows still correct, plus the too-late rows as a side output.
-
-    Returns rows of kind 'window' (final corrected sums) and kind 'side'.
-    """
-    tagged = classify_lateness(df, "arrival_seq", "event_ms", size_ms, delay_ms, lateness_ms)
-    counted = tagged.where(F.col("lateness") != TOO_LATE)
-    windows = counted.groupBy("user_id", "window_start", "window_end").agg(
+def window_totals(tagged: DataFrame) -> DataFrame:
+    """Per user and window: money and number of the rows, and how many of them came late."""
+    return tagged.groupBy("user_id", "window_start", "window_end").agg(
         _money_sum().alias("money_sum"),
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("lateness") == LATE).alias("late_counted"),
     )
-    win_rows = windows.select(
+
+
+def windows_and_side(windows: DataFrame, too_late: DataFrame) -> DataFrame:
+    """Window totals (kind 'window') and the rows that came too late for theirs (kind 'side') as one table."""
+    window_rows = windows.select(
         F.lit("window").alias("kind"),
         "user_id",
         "window_start",
@@ -258,7 +257,7 @@ def late_window_sums(df: DataFrame, size_ms: int = 5000, delay_ms: int = 3000, l
         F.lit(None).cast("bigint").alias("event_ms"),
         F.lit(None).cast("int").alias("money"),
     )
-    side = tagged.where(F.col("lateness") == TOO_LATE).select(
+    side = too_late.select(
         F.lit("side").alias("kind"),
         "user_id",
         "window_start",
@@ -271,7 +270,14 @@ def late_window_sums(df: DataFrame, size_ms: int = 5000, delay_ms: int = 3000, l
         "event_ms",
         "money",
     )
-    return win_rows.unionByName(side)
+    return window_rows.unionByName(side)
+
+
+def late_window_sums(df: DataFrame, size_ms: int = 5000, delay_ms: int = 3000, lateness_ms: int = 3000) -> DataFrame:
+    """Window sums that late rows still correct, plus the too-late rows as a side output."""
+    tagged = classify_lateness(df, "arrival_seq", "event_ms", size_ms, delay_ms, lateness_ms)
+    is_side = F.col("lateness") == TOO_LATE
+    return windows_and_side(window_totals(tagged.where(~is_side)), tagged.where(is_side))
 
 
 def late_order_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,17 +290,24 @@ WINDOW_STATS_QUERY = """
 SELECT user_id, window.start AS window_start, window.end AS window_end,
        count(order_id) AS order_count, max(money) AS max_money, min(money) AS min_money
 FROM {view}
-GROUP BY user_id, window(event_time, '5 seconds')
+GROUP BY user_id, window(event_time, '{size_ms} milliseconds')
 """
 
 
-def window_stats_sql(df: DataFrame, size_ms: int = 5000, delay_ms: int = 5000) -> DataFrame:
-    """Register the admitted orders as a view with an event-time column and aggregate in SQL."""
-    kept = classify_lateness(df, "arrival_seq", "event_ms", size_ms, delay_ms).where(F.col("lateness") == ON_TIME)
+def window_stats(kept: DataFrame, size_ms: int = 5000) -> DataFrame:
+    """Register orders as a view with an event-time column and aggregate it in SQL."""
+    spark, name = kept.sparkSession, f"orders_event_time_{uuid.uuid4().hex[:12]}"
     view = kept.select("user_id", "order_id", "money", F.timestamp_millis("event_ms").alias("event_time"))
-    name = f"orders_event_time_{uuid.uuid4().hex[:12]}"
     view.createOrReplaceTempView(name)
-    return df.sparkSession.sql(WINDOW_STATS_QUERY.format(view=name))
+    found = spark.sql(WINDOW_STATS_QUERY.format(view=name, size_ms=size_ms))
+    spark.catalog.dropTempView(name)
+    return found
+
+
+def window_stats_sql(df: DataFrame, size_ms: int = 5000, delay_ms: int = 5000) -> DataFrame:
+    """``window_stats`` of the orders that the watermark admits."""
+    tagged = classify_lateness(df, "arrival_seq", "event_ms", size_ms, delay_ms)
+    return window_stats(tagged.where(F.col("lateness") == ON_TIME), size_ms)
 
 
 def user_order_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ its own output and nothing is counted twice.
 
 from __future__ import annotations
 
+import contextlib
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from rivulet.streaming.runner import (
     all_batches,
     batch_path,
     latest_snapshot,
+    remove_folder,
     run_stream,
     snapshot_writer,
     table_stream,
@@ -247,25 +249,45 @@ class RefreshedTable:
     """A table that is computed anew every ``seconds`` and replaced as a whole.
 
     Each refresh writes a new snapshot, so readers of the last one are not
-    disturbed and rows that left the source disappear.  Use it as a context
-    manager: it refreshes on entry, then on a timer until exit.
+    disturbed and rows that left the source disappear.  Snapshots go once two
+    newer ones exist and nobody has them pinned.  Use it as a context manager: it
+    refreshes on entry, then on a timer until exit.
     """
 
     def __init__(self, load: Callable[[], DataFrame], spark: SparkSession, seconds: float = 5):
         self.load, self.spark, self.seconds = load, spark, seconds
         self.folder = run_folder(spark, "refreshed-table")
         self.refreshes = 0
+        self._kept: list[str] = []
+        self._pins: list[str] = []
         self._changed = threading.Condition()
 
     def refresh(self) -> None:
-        self.load().write.parquet(batch_path(self.folder, self.refreshes))
+        path = batch_path(self.folder, self.refreshes)
+        self.load().write.parquet(path)
         with self._changed:
+            self._kept.append(path)
+            for old in [p for p in self._kept[:-2] if p not in self._pins]:
+                remove_folder(self.spark, old)
+                self._kept.remove(old)
             self.refreshes += 1
             self._changed.notify_all()
 
     def current(self) -> DataFrame:
         """The rows of the last finished refresh."""
-        return self.spark.read.parquet(batch_path(self.folder, self.refreshes - 1))
+        return self.spark.read.parquet(self._kept[-1])
+
+    @contextlib.contextmanager
+    def pinned(self, path: str | None = None) -> Iterator[str]:
+        """Keep a snapshot, by default the newest, while the block runs; gives its path."""
+        with self._changed:
+            path = path or self._kept[-1]
+            self._pins.append(path)
+        try:
+            yield path
+        finally:
+            with self._changed:
+                self._pins.remove(path)
 
     def wait_for_refresh(self) -> None:
         """Block until the timer has refreshed the table once more, or raise what stopped it."""

@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rivulet.plans import users
+from rivulet.plans import orders, users
 from rivulet.session import run_folder
-from rivulet.streaming import jobs, stateful
+from rivulet.streaming import event_windows, jobs, joins, stateful
 from rivulet.streaming.runner import all_batches, latest_snapshot, table_stream
 
 
@@ -94,6 +95,53 @@ def order_auto_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return stateful.read_auto_reviews(spark, out)
 
 
+PRICED_ITEM_SCHEMA = (
+    "goods_id string, goods_name string, goods_price decimal(18,2), item_id string, count decimal(10,0), "
+    "total_money decimal(29,2), goods_event_ms bigint, item_event_ms bigint"
+)
+
+
+def goods_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items priced by the offers of the same five seconds; all stored rows are in before any is let go of."""
+    out = _run(spark, data_dir, joins.goods_window_join_stream, "goods_offers", "order_items", files_at_once=None)
+    return _appended(spark, out, f"window_start timestamp, {PRICED_ITEM_SCHEMA}")
+
+
+def goods_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items priced by the offers around them; all stored rows are in before any is let go of."""
+    out = _run(spark, data_dir, joins.goods_interval_join_stream, "goods_offers", "order_items", files_at_once=None)
+    return _appended(spark, out, PRICED_ITEM_SCHEMA)
+
+
+def _windows(spark: SparkSession, data_dir: str, job: event_windows.WindowJob) -> tuple[str, DataFrame]:
+    """Run ``job`` over the stored orders, in one batch since their files need not be in order of arrival."""
+    out = run_folder(spark, "order-windows")
+    event_windows.window_stream(table_stream(spark, data_dir, "timed_orders", None), out, f"{out}-checkpoint", job)
+    return out, event_windows.read_windows(spark, out, job, with_open=True)
+
+
+def late_order_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money per user and window as last corrected, and the orders that came too late."""
+    out, windows = _windows(spark, data_dir, event_windows.MONEY_WITH_LATE_ROWS)
+    too_late = event_windows.read_too_late(spark, out, orders.orders(spark, data_dir).schema)
+    return orders.windows_and_side(windows, too_late)
+
+
+def user_order_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count and money extremes per user and window, from SQL over the event-time view."""
+    _, windows = _windows(spark, data_dir, event_windows.ORDER_STATS)
+    return windows.withColumns({name: F.timestamp_millis(name) for name in ("window_start", "window_end")})
+
+
+def user_event_enrichment(spark: SparkSession, data_dir: str, seconds: float = 5) -> DataFrame:
+    """Events with the name and age that their user had, looked up in a table refreshed while the stream runs."""
+    out = run_folder(spark, "enriched-events")
+    with jobs.RefreshedTable(lambda: users.profiles(spark, data_dir), spark, seconds) as profiles:
+        joins.event_enrichment_stream(table_stream(spark, data_dir, "user_events"), profiles, out, f"{out}-checkpoint")
+    columns = users.enrich_events(users.events(spark, data_dir), users.profiles(spark, data_dir)).schema
+    return all_batches(spark, f"{out}/events", columns)
+
+
 def dimension_refresh(spark: SparkSession, data_dir: str, seconds: float = 5) -> DataFrame:
     """The user dimension after its first timed refresh."""
     dimension = jobs.RefreshedTable(lambda: users.current_profiles(users.profiles(spark, data_dir)), spark, seconds)

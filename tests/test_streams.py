@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import duck_for, duck_rows, spark_rows
-from rivulet.plans import answers, sales, topics, users, words
+from rivulet.plans import answers, goods, sales, topics, users, words
 from rivulet.plans import orders as order_plans
-from rivulet.streaming import jobs, live
+from rivulet.streaming import event_windows, jobs, joins, live
 from rivulet.streaming.runner import folder_stream, latest_snapshot, table_stream
 from rivulet.tables import read_table
 
@@ -200,6 +202,11 @@ LIVE_JOBS = {
     "page_status_etl": topics,
     "broker_record_lines": topics,
     "order_auto_review": order_plans,
+    "goods_window_join": goods,
+    "goods_interval_join": goods,
+    "late_order_window_sums": order_plans,
+    "user_order_window_stats": order_plans,
+    "user_event_enrichment": users,
 }
 
 
@@ -236,3 +243,100 @@ def test_refreshed_dimension(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     got = live.dimension_refresh(spark, data_dir, seconds=1)
     assert spark_rows(got) == duck_rows(duck_for(data_dir), users.CURRENT_PROFILES_SQL)
+
+
+@pytest.mark.parametrize("name", ["goods_window_join", "goods_interval_join"])
+def test_stream_joins_span_batches_and_let_go_of_old_rows(spark, sf001, run_dir, name):
+    offers, items = goods.offers(spark, sf001), goods.items(spark, sf001)
+    cuts = offers.agg(F.percentile_approx("event_ms", [0.25, 0.5, 0.75], 100000)).first()[0]
+    osrc, isrc, out, ckpt = (os.path.join(run_dir, n) for n in ("offers", "items", "out", "ckpt"))
+    held = []
+    for _ in _time_slices(spark, [(offers, "event_ms", osrc), (items, "event_ms", isrc)], cuts):
+        streams = (folder_stream(spark, osrc, offers.schema), folder_stream(spark, isrc, items.schema))
+        query = getattr(joins, f"{name}_stream")(*streams, out, ckpt, delay="5 seconds")
+        held.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    want = getattr(goods, name)(spark, sf001)
+    assert spark_rows(spark.read.parquet(out).select(*want.columns)) == spark_rows(want)
+    # The watermark follows one batch behind, so of four quarters the last two are still held.
+    assert held[-1] < 0.55 * (offers.count() + items.count())
+
+
+def _arrivals(spark, orders, folder, parts):
+    """Land orders in ``folder`` in order of arrival, yielding after each part."""
+    numbered = orders.withColumn("_part", F.ntile(parts).over(Window.orderBy("arrival_seq"))).persist()
+    for part in range(1, parts + 1):
+        numbered.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(folder)
+        yield
+
+
+def test_late_orders_correct_windows_across_batches_and_restarts(spark, sf001, run_dir):
+    orders = order_plans.orders(spark, sf001)
+    job = event_windows.MONEY_WITH_LATE_ROWS
+    src, out, ckpt = (os.path.join(run_dir, n) for n in ("src", "out", "ckpt"))
+    for _ in _arrivals(spark, orders, src, 5):
+        event_windows.window_stream(folder_stream(spark, src, orders.schema), out, ckpt, job)
+    windows = event_windows.read_windows(spark, out, job, with_open=True)
+    got = order_plans.windows_and_side(windows, event_windows.read_too_late(spark, out, orders.schema))
+    assert spark_rows(got) == spark_rows(order_plans.late_order_window_sums(spark, sf001))
+    open_windows = spark.read.parquet(f"{out}/open").groupBy("batch").count().orderBy("batch").collect()
+    assert open_windows[-1]["count"] < windows.count() / 10
+
+
+def test_a_window_is_published_corrected_and_let_go_of(spark, run_dir):
+    """Orders made up for the test; the window from 0 to 5 s ends at 8 s and takes corrections until 11 s."""
+    job = event_windows.MONEY_WITH_LATE_ROWS
+    schema = "arrival_seq bigint, order_id string, user_id bigint, money int, event_ms bigint"
+    src, out, ckpt = (os.path.join(run_dir, n) for n in ("src", "out", "ckpt"))
+    arrivals = [[(1, "a", 7, 5, 1_000)], [(2, "b", 8, 1, 8_000)], [(3, "c", 7, 6, 2_000)], [(4, "d", 8, 1, 11_000)], [(5, "e", 7, 9, 3_000)]]
+    published = []
+    for rows in arrivals:
+        frame = spark.createDataFrame(rows, schema)
+        frame.coalesce(1).write.mode("append").parquet(src)
+        event_windows.window_stream(folder_stream(spark, src, frame.schema), out, ckpt, job)
+        found = event_windows.read_windows(spark, out, job).where("user_id = 7").collect()
+        published.append([(r["money_sum"], r["orders"], r["late_counted"]) for r in found])
+    assert published == [[], [(5, 1, 0)], [(11, 2, 1)], [(11, 2, 1)], [(11, 2, 1)]]
+    assert [r["order_id"] for r in event_windows.read_too_late(spark, out, frame.schema).collect()] == ["e"]
+
+
+def test_a_repeated_batch_sees_the_profiles_it_saw_first(spark, run_dir):
+    """Profiles and events made up for the test."""
+    names = iter(["old", "new"])
+    dimension = "user_id string, user_name string, user_age int, updated_at timestamp"
+    long_ago, now = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    table = jobs.RefreshedTable(lambda: spark.createDataFrame([("u", next(names), 1, long_ago)], dimension), spark)
+    events = spark.createDataFrame(
+        [("u", None, "view", 1, now)], "user_id string, event_time string, event_type string, product_id int, received_at timestamp"
+    )
+    events.write.parquet(f"{run_dir}/src")
+    for attempt in range(2):
+        table.refresh()
+        # A new checkpoint makes the stream repeat batch 0.
+        stream = folder_stream(spark, f"{run_dir}/src", events.schema)
+        joins.event_enrichment_stream(stream, table, f"{run_dir}/out", f"{run_dir}/ckpt{attempt}")
+        assert [r["user_name"] for r in spark.read.parquet(f"{run_dir}/out/events").collect()] == ["old"]
+
+
+def test_refreshed_table_keeps_two_snapshots_and_pinned_ones(spark):
+    table = jobs.RefreshedTable(lambda: spark.range(1), spark)
+    table.refresh()
+    with table.pinned() as first:
+        for _ in range(3):
+            table.refresh()
+        assert spark.read.parquet(first).count() == 1
+        assert len(os.listdir(table.folder.removeprefix("file:"))) == 3
+    table.refresh()
+    assert len(os.listdir(table.folder.removeprefix("file:"))) == 2
+
+
+def test_a_running_job_stops_and_resumes(spark, sf001, run_dir):
+    records = read_table(spark, sf001, "topic_records")
+    src, out, ckpt = (os.path.join(run_dir, n) for n in ("src", "out", "ckpt"))
+    for part in _halves(records, "timestamp"):
+        part.coalesce(1).write.mode("append").parquet(src)
+        query = jobs.call_log_stream(folder_stream(spark, src, records.schema), out, ckpt, every=0.2)
+        assert query.isActive
+        query.processAllAvailable()
+        query.stop()
+    got = spark.read.parquet(out).select("partition", "offset", "value")
+    assert spark_rows(got) == spark_rows(topics.call_log_etl(spark, sf001))
