@@ -1,7 +1,7 @@
 """Stream jobs run over stored tables: take in everything there is, stop, and return the final table.
 
 Each function streams the Parquet files of its tables through a job of
-``streaming.jobs`` or ``streaming.stateful`` with a fresh output and
+this package with a fresh output and
 checkpoint folder.  To keep a job running or to resume it, call the job
 itself with folders of its own.
 """
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from rivulet.plans import orders, users
 from rivulet.session import run_folder
-from rivulet.streaming import event_windows, jobs, joins, stateful
+from rivulet.streaming import event_windows, jobs, joins, order_reviews
 from rivulet.streaming.runner import all_batches, latest_snapshot, table_stream
 
 
@@ -91,8 +91,8 @@ def order_auto_review(spark: SparkSession, data_dir: str) -> DataFrame:
     All stored reviews are taken in before the first deadline passes, so the
     result does not depend on how many files hold them.
     """
-    out = _run(spark, data_dir, stateful.auto_review_stream, "timed_orders", "order_reviews", files_at_once=None)
-    return stateful.read_auto_reviews(spark, out)
+    out = _run(spark, data_dir, order_reviews.auto_review_stream, "timed_orders", "order_reviews", files_at_once=None)
+    return order_reviews.read_auto_reviews(spark, out)
 
 
 PRICED_ITEM_SCHEMA = (

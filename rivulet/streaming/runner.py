@@ -81,14 +81,14 @@ def run_stream(
     return query
 
 
-def _batches(spark: SparkSession, out: str) -> list[str]:
-    """Names of the batch folders under ``out``, oldest first."""
+def _folders(spark: SparkSession, out: str, key: str = "batch") -> list[str]:
+    """Names of the folders ``<key>=...`` under ``out``, in order."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(out)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("batch="))
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith(f"{key}="))
 
 
 class CarriedTable:
@@ -107,7 +107,7 @@ class CarriedTable:
     def before(self, batch_id: int) -> DataFrame:
         """The rows that the last batch before ``batch_id`` left; none at first."""
         this = batch_path(self.folder, batch_id).rsplit("/", 1)[1]
-        earlier = [name for name in _batches(self.spark, self.folder) if name < this]
+        earlier = [name for name in _folders(self.spark, self.folder) if name < this]
         if not earlier:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{earlier[-1]}")
@@ -122,6 +122,29 @@ class CarriedTable:
             remove_folder(self.spark, batch_path(self.folder, self._written.pop(0)))
 
 
+class DayTable:
+    """A table that a stream adds to, stored by day so that a reader can pick its days.
+
+    Rows name their ``day`` (a number); a batch that is repeated replaces its own rows.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self.spark, self.folder = spark, folder
+        self.schema = StructType.fromDDL(f"{schema}, day int, batch bigint")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy("day", "batch").mode("overwrite")
+        rows.option("partitionOverwriteMode", "dynamic").parquet(self.folder)
+
+    def read(self, days: list[int] | None = None) -> DataFrame:
+        """The rows of ``days``, or all rows."""
+        names = _folders(self.spark, self.folder, "day")
+        paths = [f"{self.folder}/{name}" for name in names if days is None or int(name.removeprefix("day=")) in set(days)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*paths)
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the caller has written itself."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
@@ -130,13 +153,13 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame | None:
     """The output of the newest batch written under ``out``, or None before the first batch."""
-    batches = _batches(spark, out)
+    batches = _folders(spark, out)
     return spark.read.parquet(f"{out.rstrip('/')}/{batches[-1]}") if batches else None
 
 
 def all_batches(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
     """Every batch folder's rows together (for append-style outputs)."""
-    if not _batches(spark, out):
+    if not _folders(spark, out):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(out).drop("batch") if schema else spark.read.parquet(out)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from conftest import duck_for, duck_rows, spark_rows
 from rivulet.plans import answers, goods, sales, topics, users, words
 from rivulet.plans import orders as order_plans
-from rivulet.streaming import event_windows, jobs, joins, live
+from rivulet.streaming import event_windows, jobs, joins, live, order_reviews
 from rivulet.streaming.runner import folder_stream, latest_snapshot, table_stream
 from rivulet.tables import read_table
 
@@ -135,28 +135,24 @@ def _time_slices(spark, folder_by_table, cuts):
 
 def test_auto_review_stream_matches_batch(spark, sf001, run_dir):
     from rivulet.plans import orders
-    from rivulet.streaming import stateful
-
     orders_df, reviews_df = orders.orders(spark, sf001), orders.reviews(spark, sf001)
     cuts = orders_df.agg(F.percentile_approx("event_ms", [0.3, 0.6], 100000)).first()[0]
     osrc, rsrc, out, ckpt = (os.path.join(run_dir, n) for n in ("orders", "reviews", "out", "ckpt"))
     tables = [(orders_df, "event_ms", osrc), (reviews_df, "review_ms", rsrc)]
     for _ in _time_slices(spark, tables, cuts):
-        stateful.auto_review_stream(
+        order_reviews.auto_review_stream(
             folder_stream(spark, osrc, orders_df.schema, None),
             folder_stream(spark, rsrc, reviews_df.schema, None),
             out,
             ckpt,
         )
-    got = stateful.read_auto_reviews(spark, out)
+    got = order_reviews.read_auto_reviews(spark, out)
     assert got.count() > 0
     assert spark_rows(got) == spark_rows(orders.order_auto_review(spark, sf001))
 
 
 def test_late_orders_are_reviewed_once(spark, run_dir):
     """Orders made up for the test: ``late`` arrives after its deadline, and each order arrives twice."""
-    from rivulet.streaming import stateful
-
     osrc, rsrc, out, ckpt = (os.path.join(run_dir, n) for n in ("orders", "reviews", "out", "ckpt"))
     order_schema, review_schema = "order_id string, user_id bigint, event_ms bigint", "order_id string, review_ms bigint"
     arrivals = [
@@ -170,11 +166,26 @@ def test_late_orders_are_reviewed_once(spark, run_dir):
         spark.createDataFrame(review_rows, review_schema).coalesce(1).write.mode("append").parquet(rsrc)
         orders = folder_stream(spark, osrc, spark.read.parquet(osrc).schema, None)
         reviews = folder_stream(spark, rsrc, spark.read.parquet(rsrc).schema, None)
-        stateful.auto_review_stream(orders, reviews, out, ckpt)
-    got = stateful.read_auto_reviews(spark, out)
+        order_reviews.auto_review_stream(orders, reviews, out, ckpt)
+    got = order_reviews.read_auto_reviews(spark, out)
     assert sorted((r.order_id, r.due_ms) for r in got.collect()) == [("a", 6_000), ("b", 65_000), ("late", 7_000)]
 
 
+def test_default_reviews_keep_large_ids_and_forget_settled_orders(spark, run_dir):
+    """Orders made up for the test, with user ids that floating-point numbers cannot hold."""
+    osrc, rsrc, out, ckpt = (os.path.join(run_dir, n) for n in ("orders", "reviews", "out", "ckpt"))
+    big = 2**53 + 1
+    rows = [(f"o{i}", big + i, 1_000 * i) for i in range(40)]
+    spark.createDataFrame([("o0", 10)], "order_id string, review_ms bigint").write.parquet(rsrc)
+    for part in (rows[:20], rows[20:], rows[10:12]):
+        spark.createDataFrame(part, "order_id string, user_id bigint, event_ms bigint").coalesce(1).write.mode("append").parquet(osrc)
+        streams = [folder_stream(spark, f, spark.read.parquet(f).schema, None) for f in (osrc, rsrc)]
+        order_reviews.auto_review_stream(*streams, out, ckpt)
+    found = order_reviews.read_auto_reviews(spark, out).orderBy("created_ms").collect()
+    assert [(r["order_id"], r["user_id"]) for r in found] == [(o, u) for o, u, _ in rows[1:35]]
+    assert latest_snapshot(spark, f"{out}/waiting").count() == 5
+
+
 def test_stored_reviews_count_however_many_files_hold_them(spark, tmp_path):
     """Orders and reviews made up for the test: the only timely review lies in the newest of 2,100 files."""
     orders = [("rated", 1, 1_000), ("unrated", 2, 1_000), ("newest", 3, 60_000)]
