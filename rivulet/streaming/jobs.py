@@ -25,6 +25,8 @@ from rivulet.plans import recommend, sales, topics, words
 from rivulet.session import run_folder
 from rivulet.sources.broker import RECORD_ID, RECORD_SCHEMA, record_line
 from rivulet.streaming.runner import (
+    CarriedTable,
+    DayTable,
     all_batches,
     batch_path,
     latest_snapshot,
@@ -317,47 +319,63 @@ def _local_day_window() -> F.Column:
     return F.window("sold_at", "1 day", "1 day", start)
 
 
-def sales_board_stream(ticks: DataFrame, out: str, checkpoint: str, k: int = 3, every: float | None = None):
-    """Day-to-date category totals merged into a snapshot table and ranked every trigger.
+DAY_TOTAL_SCHEMA = f"day date, category string, category_total {MONEY}"
+BOARD_SCHEMA = f"day date, rank int, category string, category_total {MONEY}, day_total {MONEY}"
 
-    The stream keeps one sum per day and category and the ids of the sales in
-    them, so a sale counts once in its own day however late it arrives.
-    Each batch's changed totals replace their rows in the previous snapshot,
-    giving a new snapshot (written under ``out/snapshot``) and a board of the
-    top ``k`` categories per day with the day's total (``out/board``).
+
+def _closed_days(spark: SparkSession, out: str) -> DayTable:
+    return DayTable(spark, f"{out}/closed", f"category string, category_total {MONEY}")
+
+
+def sales_board_stream(
+    ticks: DataFrame, out: str, checkpoint: str, k: int = 3, delay: str = "2 hours", every: float | None = None
+):
+    """Day-to-date category totals, ranked every trigger: the top ``k`` categories of each open day and its total.
+
+    A job that is kept running publishes a board ``every`` so many seconds,
+    whether or not there were sales.  A sale counts once in its own day if it
+    comes at most ``delay`` late.  The stream forgets a day and its sales after
+    that; the day's totals are put aside (``out/closed``) once the day after it
+    is over too, so what is merged and ranked each time does not grow.
     """
     spark = ticks.sparkSession
-    valid = sales.valid_sales(ticks).dropDuplicates(["sale_id"])
-    totals = valid.groupBy(_local_day_window().alias("w"), "category").agg(F.sum("amount").alias("category_total"))
-    updates = totals.select(
+    if every is not None:
+        beat = spark.readStream.format("rate").load().select(F.lit(None).cast("string").alias("category"))
+        ticks = ticks.unionByName(beat, allowMissingColumns=True)
+    valid = sales.valid_sales(ticks).withWatermark("sold_at", delay).dropDuplicatesWithinWatermark(["sale_id"])
+    sums = valid.groupBy(_local_day_window().alias("w"), "category").agg(F.sum("amount").alias("category_total"))
+    updates = sums.select(
         F.to_date(F.from_utc_timestamp(F.col("w.start"), "+08:00")).alias("day"),
         "category",
         F.col("category_total").cast(MONEY).alias("category_total"),
     )
-    snap_dir, board_dir = f"{out}/snapshot", f"{out}/board"
+    totals, closed = CarriedTable(spark, f"{out}/totals", DAY_TOTAL_SCHEMA), _closed_days(spark, out)
+    board = CarriedTable(spark, f"{out}/board", BOARD_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = _snapshot_before(spark, snap_dir, batch_id)
-        merged = batch if previous is None else previous.join(batch, ["day", "category"], "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(batch_path(snap_dir, batch_id))
-        current = spark.read.parquet(batch_path(snap_dir, batch_id))
-        sales.board(current, k).write.mode("overwrite").parquet(batch_path(board_dir, batch_id))
+        batch.persist()
+        try:
+            unchanged = totals.before(batch_id).join(batch, ["day", "category"], "left_anti")
+            merged = unchanged.unionByName(batch).persist()
+            newest = merged.agg(F.max("day")).first()[0]
+            is_open = F.col("day") >= F.date_sub(F.lit(newest), 1)
+            if newest is not None:
+                closed.write(merged.where(~is_open).withColumn("day", F.unix_date("day")), batch_id)
+            totals.save(merged.where(is_open), batch_id)
+            board.save(sales.board(merged.where(is_open), k), batch_id)
+            merged.unpersist()
+        finally:
+            batch.unpersist()
 
     return run_stream(updates, checkpoint, merge, output_mode="update", every=every)
 
 
-def _snapshot_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    for b in range(batch_id - 1, -1, -1):
-        try:
-            return spark.read.parquet(batch_path(folder, b))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-    return None
-
-
-def read_board(spark: SparkSession, out: str) -> DataFrame | None:
-    return latest_snapshot(spark, f"{out}/board")
+def read_board(spark: SparkSession, out: str, k: int = 3) -> DataFrame:
+    """The board of all days so far, closed ones included."""
+    closed = _closed_days(spark, out).read().groupBy(F.date_from_unix_date("day").alias("day"), "category")
+    closed = closed.agg(F.max_by("category_total", "batch").alias("category_total"))
+    current = CarriedTable(spark, f"{out}/totals", DAY_TOTAL_SCHEMA).latest()
+    return sales.board(closed.join(current, ["day", "category"], "left_anti").unionByName(current), k)
 
 
 # ---------------------------------------------------------------------------

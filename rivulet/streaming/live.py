@@ -36,7 +36,7 @@ def _appended(spark: SparkSession, out: str, ddl: str) -> DataFrame:
 
 def sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live sales board after the last sale."""
-    return jobs.read_board(spark, _run(spark, data_dir, jobs.sales_board_stream, "sale_ticks"))
+    return jobs.read_board(spark, _run(spark, data_dir, jobs.sales_board_stream, "sale_ticks", files_at_once=None))
 
 
 def answer_stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -351,3 +353,32 @@ def test_a_running_job_stops_and_resumes(spark, sf001, run_dir):
         query.stop()
     got = spark.read.parquet(out).select("partition", "offset", "value")
     assert spark_rows(got) == spark_rows(topics.call_log_etl(spark, sf001))
+
+
+def test_sales_board_is_published_without_sales_and_closes_days(spark, run_dir):
+    """Sales made up for the test, one a day; the second day has its sale delivered twice."""
+    schema = "sale_id bigint, category string, price double, sold_at timestamp"
+    src, out, ckpt = (os.path.join(run_dir, n) for n in ("src", "out", "ckpt"))
+    day = lambda n: dt.datetime(2026, 11, 10 + n, 3)
+    for rows in ([(1, "a", 1.5, day(0))], [(2, "a", 2.0, day(1)), (2, "a", 2.0, day(1))], [(3, "b", 4.0, day(2))], [(4, "b", 8.0, day(3))]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        jobs.sales_board_stream(folder_stream(spark, src, spark.createDataFrame([], schema).schema), out, ckpt)
+    found = jobs.read_board(spark, out).orderBy("day").collect()
+    assert [(r["category"], float(r["day_total"])) for r in found] == [("a", 1.5), ("a", 2.0), ("b", 4.0), ("b", 8.0)]
+    board = latest_snapshot(spark, f"{out}/board")
+    assert board.count() == 2
+
+    live_out = f"{run_dir}/live"
+    ticks = folder_stream(spark, src, spark.createDataFrame([], schema).schema, None)
+    query = jobs.sales_board_stream(ticks, live_out, f"{run_dir}/live-ckpt", every=1)
+    try:
+        boards = set()
+        for _ in range(600):
+            boards.update(path.name for path in Path(live_out).glob("board/batch=*"))
+            if len(boards) >= 4:
+                break
+            time.sleep(0.1)
+    finally:
+        query.stop()
+    assert len(boards) >= 4
+    assert spark_rows(jobs.read_board(spark, live_out)) == spark_rows(jobs.read_board(spark, out))
