@@ -215,35 +215,30 @@ REPORT_KEYS = {
 }
 
 
-def answer_reports(answers: DataFrame, k: int = 10) -> DataFrame:
-    """The four answer reports as one table ``(report, rank, item, subject_id, question_id, value)``.
+def report_totals(answers: DataFrame) -> DataFrame:
+    """What the four reports rank: one row per report and item.
 
     Each answer becomes one row per report, so a single aggregate with
-    map-side combining serves all four, and a per-report group limit keeps
-    ``k`` rows per report before the final shuffle.
+    map-side combining serves all four.
     """
-    fan = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(name).alias("report"), F.col(key).alias("item"))
-                for name, key in REPORT_KEYS.items()
-            ]
-        )
-    )
-    rows = answers.select(fan.alias("r"), "subject_id", "question_id", "score", *EARLIEST).select(
-        "r.*", "subject_id", "question_id", "score", *EARLIEST
-    )
+    fan = F.explode(F.array(*[F.struct(F.lit(name).alias("report"), F.col(key).alias("item")) for name, key in REPORT_KEYS.items()]))
+    columns = ["subject_id", "question_id", "score", *EARLIEST]
+    rows = answers.select(fan.alias("r"), *columns).select("r.*", *columns)
     is_low = F.col("report") == "lowest_scoring_students"
-    rows = rows.where(F.col("item").isNotNull() & (~is_low | F.col("score").isNotNull()))
-    agg = rows.groupBy("report", "item").agg(
+    return rows.where(F.col("item").isNotNull() & (~is_low | F.col("score").isNotNull())).groupBy("report", "item").agg(
         F.count(F.lit(1)).alias("n"),
         _earliest("subject_id").alias("first_subject"),
         F.min("score").alias("minscore"),
         F.min_by(F.col("question_id"), F.struct("score", *EARLIEST)).alias("min_question"),
     )
+
+
+def ranked_reports(totals: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best items of each report; a group limit keeps no more than these before the final shuffle."""
+    is_low = F.col("report") == "lowest_scoring_students"
     sort_value = F.when(is_low, F.col("minscore").cast("bigint")).otherwise(-F.col("n"))
     w = Window.partitionBy("report").orderBy(sort_value, F.col("item"))
-    ranked = agg.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    ranked = totals.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select(
         "report",
         "rank",
@@ -254,6 +249,11 @@ def answer_reports(answers: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def answer_reports(answers: DataFrame, k: int = 10) -> DataFrame:
+    """The four answer reports as one table ``(report, rank, item, subject_id, question_id, value)``."""
+    return ranked_reports(report_totals(answers), k)
+
+
 def answer_stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final state of the four live answer reports over the whole feed."""
     return answer_reports(load_answers(spark, data_dir))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.timefmt import LOCAL_OFFSET_SECONDS
+from rivulet.operators.intervals import merge_ranges, outside_ranges, ranges_of
 from rivulet.operators.relational import top_k
 from rivulet.plans import answers as answer_plans
 from rivulet.plans import recommend, sales, topics, words
@@ -110,87 +111,56 @@ def page_leaderboard_stream(records: DataFrame, out: str, checkpoint: str, k: in
     return run_stream(counts, checkpoint, snapshot_writer(out, ranked), output_mode="complete", every=every)
 
 
-def answer_report_streams(records: DataFrame, out: str, checkpoint: str, k: int = 10, every: float | None = None) -> list:
-    """The four answer reports as four queries, each with its own checkpoint and output folder."""
-    decoded = answer_plans.decode_answers(distinct_stream_records(records))
-    earliest = F.struct(*[F.col(c) for c in answer_plans.EARLIEST])
-    plans = {
-        "top_questions": (
-            decoded.where(F.col("question_id").isNotNull())
-            .groupBy(F.col("question_id").alias("item"))
-            .agg(F.count(F.lit(1)).alias("value")),
-            [F.desc("value"), F.asc("item")],
-        ),
-        "top_grades": (
-            decoded.where(F.col("grade_id").isNotNull())
-            .groupBy(F.col("grade_id").alias("item"))
-            .agg(F.count(F.lit(1)).alias("value")),
-            [F.desc("value"), F.asc("item")],
-        ),
-        "top_questions_with_subject": (
-            decoded.where(F.col("question_id").isNotNull())
-            .groupBy(F.col("question_id").alias("item"))
-            .agg(F.count(F.lit(1)).alias("value"), F.min_by("subject_id", earliest).alias("subject_id")),
-            [F.desc("value"), F.asc("item")],
-        ),
-        "lowest_scoring_students": (
-            decoded.where(F.col("student_id").isNotNull() & F.col("score").isNotNull())
-            .groupBy(F.col("student_id").alias("item"))
-            .agg(
-                F.min("score").cast("bigint").alias("value"),
-                F.min_by("question_id", F.struct("score", *answer_plans.EARLIEST)).alias("question_id"),
-            ),
-            [F.asc("value"), F.asc("item")],
-        ),
-    }
-    queries = []
-    for report, (agg, order) in plans.items():
-
-        def ranked(batch, _batch_id, report=report, order=order):
-            r = top_k(batch, k, order)
-            return r.select(
-                F.lit(report).alias("report"),
-                "rank",
-                "item",
-                (F.col("subject_id") if "subject_id" in r.columns else F.lit(None).cast("string")).alias("subject_id"),
-                (F.col("question_id") if "question_id" in r.columns else F.lit(None).cast("string")).alias(
-                    "question_id"
-                ),
-                F.col("value").cast("bigint").alias("value"),
-            )
-
-        queries.append(
-            run_stream(
-                agg, f"{checkpoint}/{report}", snapshot_writer(f"{out}/{report}", ranked), output_mode="complete", every=every
-            )
-        )
-    return queries
-
-
-def read_answer_reports(spark: SparkSession, out: str) -> DataFrame:
-    parts = [latest_snapshot(spark, f"{out}/{r}") for r in answer_plans.REPORT_KEYS]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+def answer_report_stream(records: DataFrame, out: str, checkpoint: str, k: int = 10, every: float | None = None):
+    """The four answer reports, decoded and counted once and ranked anew every trigger."""
+    totals = answer_plans.report_totals(answer_plans.decode_answers(distinct_stream_records(records)))
+
+    def rank(batch: DataFrame, _batch_id: int) -> DataFrame:
+        return answer_plans.ranked_reports(batch, k)
+
+    return run_stream(totals, checkpoint, snapshot_writer(out, rank), output_mode="complete", every=every)
 
 
 # ---------------------------------------------------------------------------
 # Row-level ETL, appended per batch
 
 
+def each_record_once(records: DataFrame, out: str, write: Callable[[DataFrame, int], None]):
+    """A ``foreachBatch`` function that hands ``write`` only records that no batch before had.
+
+    What has been read is kept as ranges of offsets per topic and partition, so
+    it grows with the gaps between them and not with the records.
+    """
+    spark, source = records.sparkSession, ["topic", "partition"]
+    seen = CarriedTable(spark, f"{out.rstrip('/')}-offsets", "topic string, partition int, first bigint, last bigint")
+
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        known = seen.before(batch_id)
+        fresh = outside_ranges(batch.dropDuplicates(RECORD_ID), known, source, "offset").persist()
+        try:
+            write(fresh, batch_id)
+            seen.save(merge_ranges(known.unionByName(ranges_of(fresh, source, "offset")), source), batch_id)
+        finally:
+            fresh.unpersist()
+
+    return write_new
+
+
 def call_log_stream(records: DataFrame, out: str, checkpoint: str, needle: str = "success", every: float | None = None):
     """Forward call records whose raw value contains ``needle``; payload unchanged."""
-    calls = distinct_stream_records(records.where(F.col("topic") == topics.CALLS_TOPIC))
-    kept = topics.calls_with_text(calls, needle)
-    return run_stream(kept, checkpoint, snapshot_writer(out), output_mode="append", every=every)
+    calls = records.where(F.col("topic") == topics.CALLS_TOPIC)
+    write = snapshot_writer(out, lambda batch, _id: topics.calls_with_text(batch, needle))
+    return run_stream(calls, checkpoint, each_record_once(records, out, write), every=every)
 
 
 def page_status_stream(records: DataFrame, out: str, checkpoint: str, every: float | None = None):
     """Decode page-status messages, keep exact 'success' ones and encode them as JSON."""
-    pages = distinct_stream_records(records.where(F.col("topic") == topics.PAGES_TOPIC))
-    ok = topics.successful_pages(topics.decode_pages(pages, keep_non_objects=False))
-    return run_stream(ok, checkpoint, snapshot_writer(out), output_mode="append", every=every)
+
+    def decode(batch: DataFrame, _batch_id: int) -> DataFrame:
+        return topics.successful_pages(topics.decode_pages(batch, keep_non_objects=False))
+
+    pages = records.where(F.col("topic") == topics.PAGES_TOPIC)
+    return run_stream(pages, checkpoint, each_record_once(records, out, snapshot_writer(out, decode)), every=every)
 
 
 def _write_both(main: str, aside: str, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]]):
@@ -215,7 +185,7 @@ def answer_ingest_stream(records: DataFrame, out: str, checkpoint: str, every: f
         return answers, answer_plans.quarantined_records(batch)
 
     write = _write_both(f"{out}/answers", f"{out}/quarantine", split)
-    return run_stream(distinct_stream_records(records), checkpoint, write, every=every)
+    return run_stream(records, checkpoint, each_record_once(records, out, write), every=every)
 
 
 def read_answers(spark: SparkSession, out: str) -> DataFrame:
@@ -235,7 +205,7 @@ def quarantine_count_stream(records: DataFrame, out: str, checkpoint: str, every
         counts = batch.agg(F.count(F.lit(1)).alias("records"), F.count_if(~decodable).alias("quarantined"))
         return with_batch(counts, batch_id).select("batch_id", "records", "quarantined").where(F.col("records") > 0)
 
-    return run_stream(distinct_stream_records(records), checkpoint, snapshot_writer(out, count), every=every)
+    return run_stream(records, checkpoint, each_record_once(records, out, snapshot_writer(out, count)), every=every)
 
 
 def record_line_stream(records: DataFrame, out: str, checkpoint: str, every: float | None = None):

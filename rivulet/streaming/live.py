@@ -41,7 +41,7 @@ def sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four live answer reports after the last answer."""
-    return jobs.read_answer_reports(spark, _run(spark, data_dir, jobs.answer_report_streams, "answer_feed"))
+    return latest_snapshot(spark, _run(spark, data_dir, jobs.answer_report_stream, "answer_feed"))
 
 
 def cumulative_state(spark: SparkSession, data_dir: str) -> DataFrame:

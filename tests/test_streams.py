@@ -94,12 +94,12 @@ def test_page_leaderboard_stream(spark, sf001, run_dir):
     assert spark_rows(latest_snapshot(spark, out)) == spark_rows(topics.page_status_leaderboard(spark, sf001))
 
 
-def test_answer_report_streams(spark, sf001, run_dir):
+def test_answer_report_stream(spark, sf001, run_dir):
     recs = read_table(spark, sf001, "answer_feed")
     src, out, ckpt = (os.path.join(run_dir, n) for n in ("src", "out", "ckpt"))
     _split_into_files(recs, src, "timestamp", 3)
-    jobs.answer_report_streams(folder_stream(spark, src, recs.schema), out, ckpt)
-    got = jobs.read_answer_reports(spark, out)
+    jobs.answer_report_stream(folder_stream(spark, src, recs.schema), out, ckpt)
+    got = latest_snapshot(spark, out)
     assert spark_rows(got) == spark_rows(answers.answer_stream_reports(spark, sf001))
 
 
@@ -249,6 +249,8 @@ def test_ingest_keeps_undecodable_records_aside(spark, sf001, run_dir):
     jobs.answer_ingest_stream(table_stream(spark, sf001, "answer_feed"), f"{run_dir}/out", f"{run_dir}/ckpt")
     aside = jobs.read_quarantine(spark, f"{run_dir}/out")
     assert spark_rows(aside.select(*recs.columns)) == spark_rows(answers.answer_quarantine(spark, sf001).select(*recs.columns))
+    # What has been read is a few ranges of offsets, not a row per record.
+    assert latest_snapshot(spark, f"{run_dir}/out-offsets").count() < recs.count() / 50
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
