@@ -80,7 +80,11 @@ def count_windows(
     Each row appears once per window it belongs to, with ``window_no`` and
     ``row_no``; a row belongs to at most ``ceil(size / slide)`` sliding windows.
     """
-    numbered = number_rows(df, keys, [seq], out="row_no")
+    return in_count_windows(number_rows(df, keys, [seq], out="row_no"), size, slide)
+
+
+def in_count_windows(numbered: DataFrame, size: int, slide: int | None = None) -> DataFrame:
+    """``count_windows`` of rows whose position within their key is known (``row_no``, from 1)."""
     n = F.col("row_no")
     if slide is None:
         return numbered.withColumn("window_no", F.floor((n - 1) / F.lit(size)).cast("bigint") + 1)

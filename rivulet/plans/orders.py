@@ -316,8 +316,12 @@ def user_order_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumbling_count_sums(df: DataFrame, size: int = 5) -> DataFrame:
     """Per user, money of each full group of ``size`` consecutive orders."""
-    w = count_windows(df, ["user_id"], "arrival_seq", size)
-    agg = w.groupBy("user_id", "window_no").agg(
+    return full_window_sums(count_windows(df, ["user_id"], "arrival_seq", size), size)
+
+
+def full_window_sums(rows: DataFrame, size: int) -> DataFrame:
+    """Money of each count window that has all its ``size`` rows."""
+    agg = rows.groupBy("user_id", "window_no").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("arrival_seq").alias("first_seq"),
         F.max("arrival_seq").alias("last_seq"),
@@ -332,9 +336,13 @@ def count_window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_count_sums(df: DataFrame, size: int = 5, slide: int = 3) -> DataFrame:
     """Per user, at every ``slide``-th order, the money of its last ``size`` orders at most."""
-    w = count_windows(df, ["user_id"], "arrival_seq", size, slide)
+    return fired_window_sums(count_windows(df, ["user_id"], "arrival_seq", size, slide), slide)
+
+
+def fired_window_sums(rows: DataFrame, slide: int) -> DataFrame:
+    """Money of each sliding count window whose last order, every ``slide``-th one, has arrived."""
     fires_at = F.col("window_no") * F.lit(slide)
-    agg = w.groupBy("user_id", "window_no").agg(
+    agg = rows.groupBy("user_id", "window_no").agg(
         F.max(F.when(F.col("row_no") == fires_at, F.col("arrival_seq"))).alias("last_seq"),
         F.count(F.lit(1)).alias("rows"),
         _money_sum().alias("money_sum"),

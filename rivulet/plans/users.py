@@ -121,19 +121,28 @@ def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 # Changelog of a running count
 
 
-def count_changelog(ev: DataFrame, key: str = "event_type", order: list[str] = CHANGE_ORDER) -> DataFrame:
+def count_changelog(
+    ev: DataFrame, key: str = "event_type", order: list[str] = CHANGE_ORDER, counted: DataFrame | None = None
+) -> DataFrame:
     """Retract/insert changelog of a running count per ``key``, in ``order``.
 
     Row ``p`` of the total order with key count ``n`` emits ``+(key, 1)`` when
     ``n == 1`` and otherwise ``-(key, n-1), +(key, n)``.  Its first change
     number is ``2 (p - 1) - f + 1`` where ``f`` is the number of earlier
-    first occurrences, a running count over positions.
+    first occurrences, a running count over positions.  ``counted`` holds the
+    ``count`` of each key over earlier rows, whose log this one continues.
     """
     positioned = sequencing.global_row_number(ev.select(*order), [F.asc_nulls_first(c) for c in order], "p")
     numbered = sequencing.number_rows(positioned, [key], ["p"], out="n")
+    changes_before = 0
+    if counted is not None:
+        changes_before = counted.agg(F.sum(2 * F.col("count") - 1)).first()[0] or 0
+        known = counted.select(F.col(key).alias("_key"), F.col("count").alias("_count"))
+        numbered = numbered.join(known, F.col(key).eqNullSafe(F.col("_key")), "left")
+        numbered = numbered.withColumn("n", F.col("n") + F.coalesce("_count", F.lit(0))).drop("_key", "_count")
     firsts = numbered.withColumn("is_first", (F.col("n") == 1).cast("int"))
     with_f = sequencing.running_sum(firsts, [], ["p"], "is_first", "f_incl")
-    base = 2 * (F.col("p") - 1) - (F.col("f_incl") - F.col("is_first"))
+    base = 2 * (F.col("p") - 1) - (F.col("f_incl") - F.col("is_first")) + F.lit(changes_before)
     changes = F.when(
         F.col("n") == 1,
         F.array(F.struct((base + 1).alias("change_no"), F.lit(True).alias("is_add"), F.col("n").alias("count"))),

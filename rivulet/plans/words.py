@@ -50,8 +50,11 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occurrences of every space-separated word over all documents."""
-    return word_counts(spark, data_dir)
+    """Occurrences of every space-separated word over all documents, published as text lines."""
+    path = run_folder(spark, "word-counts")
+    save_count_lines(word_counts(spark, data_dir), path)
+    part = lambda n: F.regexp_extract("line", COUNT_LINE, n)
+    return load_count_lines(spark, path).select(part(1).alias("word"), part(2).cast("bigint").alias("count"))
 
 
 def count_words_and_symbols(lines: DataFrame, symbols: list[str] = SYMBOL_TOKENS) -> DataFrame:
@@ -140,6 +143,9 @@ def count_lines(counts: DataFrame) -> DataFrame:
     return counts.select(F.format_string("(%s,%d)", F.col("word"), F.col("count")).alias("value"))
 
 
+COUNT_LINE = r"(?s)^\((.*),(\d+)\)$"
+
+
 def save_count_lines(counts: DataFrame, path: str, single_file: bool = False) -> None:
     """Write '(word,count)' lines to a new folder; fails if ``path`` exists.
 
@@ -152,20 +158,39 @@ def save_count_lines(counts: DataFrame, path: str, single_file: bool = False) ->
     lines.write.mode("errorifexists").text(path)
 
 
+def load_count_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that ``save_count_lines`` wrote; a word may hold a carriage return, which ends no line."""
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+
+
 def text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts written as one text file of '(word,count)' lines, read back."""
+    """Word counts written as text files of '(word,count)' lines, read back."""
     path = run_folder(spark, "word-count-text")
-    save_count_lines(word_counts(spark, data_dir), path, single_file=True)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    save_count_lines(word_counts(spark, data_dir), path)
+    return load_count_lines(spark, path)
+
+
+LARGEST_INT = (1 << 31) - 1
 
 
 def save_sequence_file(counts: DataFrame, path: str) -> None:
-    """Export (word, count) pairs as a Hadoop SequenceFile of Text keys and integer values."""
-    counts.select("word", "count").rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(path)
+    """Export (word, count) pairs as Hadoop SequenceFiles of Text keys and whole-number values.
+
+    A file has one class of values, so counts beyond 32 bits get files of their
+    own (``path/long``) beside the others (``path/int``).
+    """
+    counts = counts.select("word", "count").persist()
+    try:
+        fits = F.col("count") <= LARGEST_INT
+        for name, part in (("int", counts.where(fits)), ("long", counts.where(~fits))):
+            if name == "int" or not part.isEmpty():
+                part.rdd.map(lambda r: (r[0], r[1])).saveAsSequenceFile(f"{path}/{name}")
+    finally:
+        counts.unpersist()
 
 
 def load_sequence_file(spark: SparkSession, path: str) -> DataFrame:
-    pairs = spark.sparkContext.sequenceFile(path)
+    pairs = spark.sparkContext.sequenceFile(f"{path}/*")
     return spark.createDataFrame(pairs, "word string, count bigint")
 
 

@@ -8,6 +8,7 @@ itself with folders of its own.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from rivulet.plans import orders, users
 from rivulet.session import run_folder
-from rivulet.streaming import event_windows, jobs, joins, order_reviews
+from rivulet.streaming import event_windows, jobs, joins, order_reviews, running
 from rivulet.streaming.runner import all_batches, latest_snapshot, table_stream
 
 
@@ -133,6 +134,33 @@ def user_order_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.withColumns({name: F.timestamp_millis(name) for name in ("window_start", "window_end")})
 
 
+def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the running total of money after every order."""
+    out = _run(spark, data_dir, running.running_money_stream, "timed_orders", files_at_once=None)
+    return _appended(spark, f"{out}/orders", "arrival_seq bigint, user_id bigint, money int, running_money bigint")
+
+
+def count_window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, money of each five consecutive orders."""
+    out = _run(spark, data_dir, running.count_window_stream, "timed_orders", files_at_once=None)
+    schema = "user_id bigint, window_no bigint, first_seq bigint, last_seq bigint, money_sum bigint"
+    return _appended(spark, f"{out}/windows", schema)
+
+
+def count_window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, at every third order, the money of the last five."""
+    job = functools.partial(running.count_window_stream, slide=3)
+    out = _run(spark, data_dir, functools.update_wrapper(job, running.count_window_stream), "timed_orders", files_at_once=None)
+    schema = "user_id bigint, fire_no bigint, last_seq bigint, rows bigint, money_sum bigint"
+    return _appended(spark, f"{out}/windows", schema)
+
+
+def retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retractions and insertions of the running count per event type."""
+    out = _run(spark, data_dir, running.changelog_stream, "user_events", files_at_once=None)
+    return _appended(spark, f"{out}/changes", "change_no bigint, is_add boolean, event_type string, count bigint")
+
+
 def user_event_enrichment(spark: SparkSession, data_dir: str, seconds: float = 5) -> DataFrame:
     """Events with the name and age that their user had, looked up in a table refreshed while the stream runs."""
     out = run_folder(spark, "enriched-events")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 import time
 from pathlib import Path
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from conftest import duck_for, duck_rows, spark_rows
 from rivulet.plans import answers, goods, sales, topics, users, words
 from rivulet.plans import orders as order_plans
-from rivulet.streaming import event_windows, jobs, joins, live, order_reviews
+from rivulet.streaming import event_windows, jobs, joins, live, order_reviews, running
 from rivulet.streaming.runner import folder_stream, latest_snapshot, table_stream
 from rivulet.tables import read_table
 
@@ -220,6 +221,10 @@ LIVE_JOBS = {
     "late_order_window_sums": order_plans,
     "user_order_window_stats": order_plans,
     "user_event_enrichment": users,
+    "running_sum": order_plans,
+    "count_window_tumbling": order_plans,
+    "count_window_sliding": order_plans,
+    "retract_changelog": users,
 }
 
 
@@ -384,3 +389,26 @@ def test_sales_board_is_published_without_sales_and_closes_days(spark, run_dir):
         query.stop()
     assert len(boards) >= 4
     assert spark_rows(jobs.read_board(spark, live_out)) == spark_rows(jobs.read_board(spark, out))
+
+
+@pytest.mark.parametrize(
+    "job,folder,order,batch_form",
+    [
+        (running.running_money_stream, "orders", "arrival_seq", order_plans.running_sum),
+        (running.count_window_stream, "windows", "arrival_seq", order_plans.count_window_tumbling),
+        (functools.partial(running.count_window_stream, slide=3), "windows", "arrival_seq", order_plans.count_window_sliding),
+        (running.changelog_stream, "changes", "change_no", users.retract_changelog),
+    ],
+    ids=["running_sum", "count_window_tumbling", "count_window_sliding", "retract_changelog"],
+)
+def test_running_results_do_not_depend_on_batches_and_restarts(spark, sf001, run_dir, job, folder, order, batch_form):
+    rows = order_plans.orders(spark, sf001)
+    if order == "change_no":
+        rows = users.events(spark, sf001)
+        position = F.row_number().over(Window.orderBy(*[F.asc_nulls_first(c) for c in users.CHANGE_ORDER]))
+        rows = rows.withColumn("arrival_seq", position)
+    src, out, ckpt = (os.path.join(run_dir, n) for n in ("src", "out", "ckpt"))
+    for _ in _arrivals(spark, rows, src, 4):
+        job(folder_stream(spark, src, rows.schema), out, ckpt)
+    want = batch_form(spark, sf001)
+    assert spark_rows(spark.read.parquet(f"{out}/{folder}").select(*want.columns)) == spark_rows(want)
