@@ -113,8 +113,8 @@ def answer_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # History
 
 
-def merge_deliveries(records: DataFrame) -> DataFrame:
-    """The answers of the feed, each once, however often its payload was sent.
+def distinct_answers(records: DataFrame) -> DataFrame:
+    """The decoded answers of the feed, each once, however often its payload was sent (``deliveries``).
 
     An answer is known by its exact payload and placed at its earliest record.
     Copies collapse before any JSON is decoded.
@@ -122,7 +122,12 @@ def merge_deliveries(records: DataFrame) -> DataFrame:
     deliveries = records.groupBy("value", "partition", "offset").agg(F.min("timestamp").alias("timestamp"))
     earliest = F.min(F.struct("timestamp", "partition", "offset")).alias("r")
     merged = deliveries.groupBy("value").agg(earliest, F.count(F.lit(1)).alias("deliveries"))
-    answers = decode_answers(merged.select("value", "r.*", "deliveries"), keep=["deliveries"])
+    return decode_answers(merged.select("value", "r.*", "deliveries"), keep=["deliveries"])
+
+
+def merge_deliveries(records: DataFrame) -> DataFrame:
+    """The history of the feed: every answer once, with numeric ids and its day."""
+    answers = distinct_answers(records)
     answered_at = F.coalesce("event_time", "answer_ts")
     return answers.select(
         "partition",

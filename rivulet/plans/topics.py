@@ -8,10 +8,13 @@ not count twice, while payloads re-sent at other offsets stay separate records.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rivulet.operators.intervals import ranges_of
 from rivulet.operators.relational import top_k
 from rivulet.plans.answers import is_json_object
 from rivulet.sources.broker import of_topic, record_line
@@ -134,6 +137,57 @@ def cumulative_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls_per_station(of_topic(topic_records(spark, data_dir), CALLS_TOPIC))
 
 
+# ---------------------------------------------------------------------------
+# Coverage
+
+TOPIC_TABLES = ("answer_feed", "practice_answers", "topic_records")
+SOURCE = ["topic", "partition"]
+RANGE_INPUT = [*SOURCE, "offset", "timestamp"]
+# What a range of offsets knows of its records; ``rows`` counts repeated ones too.
+RANGE_TOTALS = {"rows": F.sum, "first_timestamp": F.min, "last_timestamp": F.max}
+
+
+def offset_ranges(records: DataFrame) -> DataFrame:
+    """The offsets that have arrived, as ranges per topic and partition."""
+    times = [F.col("timestamp").alias(name) for name in ("first_timestamp", "last_timestamp")]
+    rows = records.select(*SOURCE, "offset", F.lit(1).cast("bigint").alias("rows"), *times)
+    return ranges_of(rows, SOURCE, "offset", RANGE_TOTALS)
+
+
+def coverage(ranges: DataFrame) -> DataFrame:
+    """Records and repeats of every range; between two ranges of a partition at least one offset is missing."""
+    records = F.col("last") - F.col("first") + 1
+    return ranges.select(
+        *SOURCE,
+        F.col("first").alias("first_offset"),
+        F.col("last").alias("last_offset"),
+        records.alias("records"),
+        (F.col("rows") - records).alias("repeats"),
+        "first_timestamp",
+        "last_timestamp",
+    )
+
+
+def topic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which offsets of each topic have arrived."""
+    tables = [read_table(spark, data_dir, name).select(*RANGE_INPUT) for name in TOPIC_TABLES]
+    return coverage(offset_ranges(functools.reduce(DataFrame.unionByName, tables)))
+
+
+TOPIC_COVERAGE_SQL = """
+WITH r AS (
+  SELECT topic, "partition", "offset", COUNT(*) AS n, MIN("timestamp") AS t0, MAX("timestamp") AS t1
+  FROM (SELECT topic, "partition", "offset", "timestamp" FROM answer_feed
+        UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM practice_answers
+        UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM topic_records)
+  GROUP BY ALL
+), i AS (SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS island FROM r)
+SELECT topic, "partition", MIN("offset") AS first_offset, MAX("offset") AS last_offset, COUNT(*) AS records,
+       CAST(SUM(n - 1) AS BIGINT) AS repeats, MIN(t0) AS first_timestamp, MAX(t1) AS last_timestamp
+FROM i GROUP BY topic, "partition", island
+"""
+
+
 # ---------------------------------------------------------------------------
 # Page status
 

@@ -8,7 +8,7 @@ events spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.timefmt import LOCAL_OFFSET_SECONDS, local_date
@@ -102,6 +102,60 @@ def daily_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_funnel(events(spark, data_dir))
 
 
+# ---------------------------------------------------------------------------
+# Visits and profile changes
+
+SESSION_GAP_MINUTES = 30
+
+
+def sessions(ev: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each user's visits: events with no longer pause than ``gap_minutes`` between them.
+
+    Pauses and the visit of each event are looked up hour by hour, so a user
+    with very many events is split and a visit may last for days.
+    """
+    rows = ev.select(*EVENT_COLUMNS).distinct().withColumn("at_us", F.unix_micros("received_at"))
+    instants = rows.select("user_id", "at_us").distinct()
+    before = instants.select("user_id", (F.col("at_us") + 1).alias("at_us"), F.col("at_us").alias("last_us"))
+    timed = latest_version(instants, before, ["user_id"], "at_us", ["last_us"], "before", HOUR_US)
+    pause = F.col("at_us") - F.col("before.last_us")
+    starts = timed.where(pause.isNull() | (pause > gap_minutes * HOUR_US // 60))
+    starts = starts.select("user_id", "at_us", F.col("at_us").alias("start_us"))
+    found = latest_version(rows, starts, ["user_id"], "at_us", ["start_us"], "session", HOUR_US)
+    totals = found.groupBy("user_id", F.col("session.start_us").alias("start_us")).agg(
+        F.max("received_at").alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("product_id").alias("products"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+    )
+    start = F.timestamp_micros("start_us").alias("session_start")
+    return totals.select("user_id", start, "session_end", "events", "products", "purchases")
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of every user, how long they last and what they bring."""
+    return sessions(events(spark, data_dir))
+
+
+def profile_history(dim: DataFrame) -> DataFrame:
+    """Every change of a user's name or age with the time for which it held; ``valid_to`` is null for the last."""
+    by_time = Window.partitionBy("user_id").orderBy("at_us")
+    own, last = F.struct("user_name", "user_age"), F.lag(F.struct("user_name", "user_age")).over(by_time)
+    changes = profile_versions(dim).withColumn("changed", last.isNull() | ~own.eqNullSafe(last)).where("changed")
+    return changes.select(
+        "user_id",
+        F.timestamp_micros("at_us").alias("valid_from"),
+        F.timestamp_micros(F.lead("at_us").over(by_time)).alias("valid_to"),
+        "user_name",
+        "user_age",
+    )
+
+
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which name and age each user had at any time."""
+    return profile_history(profiles(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Set operation
 
@@ -205,6 +259,32 @@ SELECT day, (SELECT COUNT(*) FROM v WHERE v.day = d.day) AS viewers,
 FROM (SELECT DISTINCT day FROM e) d
 """
 
+USER_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM user_events), g AS (
+  SELECT *, lag(received_at) OVER (PARTITION BY user_id ORDER BY received_at) AS last_at FROM e
+), s AS (
+  SELECT *, SUM(CASE WHEN last_at IS NULL OR received_at - last_at > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_id ORDER BY received_at) AS session
+  FROM g
+)
+SELECT user_id, MIN(received_at) AS session_start, MAX(received_at) AS session_end, COUNT(*) AS events,
+       COUNT(DISTINCT product_id) AS products, COUNT(*) FILTER (event_type = 'purchase') AS purchases
+FROM s GROUP BY user_id, session
+"""
+
+USER_PROFILE_HISTORY_SQL = """
+WITH v AS (
+  SELECT * FROM user_profiles
+  QUALIFY row_number() OVER (PARTITION BY user_id, updated_at ORDER BY user_name DESC NULLS LAST, user_age DESC NULLS LAST) = 1
+), c AS (
+  SELECT *, lag(user_name) OVER w AS last_name, lag(user_age) OVER w AS last_age, row_number() OVER w AS k
+  FROM v WINDOW w AS (PARTITION BY user_id ORDER BY updated_at)
+)
+SELECT user_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at) AS valid_to,
+       user_name, user_age
+FROM c WHERE k = 1 OR user_name IS DISTINCT FROM last_name OR user_age IS DISTINCT FROM last_age
+"""
+
 CURRENT_PROFILES_SQL = """
 SELECT user_id, user_name, user_age, updated_at FROM user_profiles
 QUALIFY row_number() OVER (PARTITION BY user_id

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rivulet.plans import orders, users
+from rivulet.plans import orders, topics, users
 from rivulet.session import run_folder
-from rivulet.streaming import event_windows, jobs, joins, order_reviews, running
+from rivulet.streaming import event_windows, histories, jobs, joins, order_reviews, running
 from rivulet.streaming.runner import all_batches, latest_snapshot, table_stream
 
 
@@ -161,6 +161,30 @@ def retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _appended(spark, f"{out}/changes", "change_no bigint, is_add boolean, event_type string, count bigint")
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of every user, those still open at the end of the table included."""
+    return histories.read_sessions(spark, _run(spark, data_dir, histories.session_stream, "user_events", files_at_once=None))
+
+
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which name and age each user had at any time."""
+    out = _run(spark, data_dir, histories.profile_history_stream, "user_profiles", files_at_once=None)
+    return histories.read_profile_history(spark, out)
+
+
+def mistake_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student, the questions that they still get wrong."""
+    return histories.read_mistake_book(spark, _run(spark, data_dir, histories.mistake_book_stream, "answer_feed"))
+
+
+def topic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which offsets of all topics have arrived."""
+    streams = [table_stream(spark, data_dir, name).select(*topics.RANGE_INPUT) for name in topics.TOPIC_TABLES]
+    out = run_folder(spark, "topic-coverage")
+    histories.coverage_stream(functools.reduce(DataFrame.unionByName, streams), out, f"{out}-checkpoint")
+    return histories.read_coverage(spark, out)
+
+
 def user_event_enrichment(spark: SparkSession, data_dir: str, seconds: float = 5) -> DataFrame:
     """Events with the name and age that their user had, looked up in a table refreshed while the stream runs."""
     out = run_folder(spark, "enriched-events")

@@ -7,7 +7,7 @@ import inspect
 
 import pytest
 
-NATIVE_MODULES = ["sales", "answers", "orders", "words", "search", "topics", "goods", "users", "catalog"]
+NATIVE_MODULES = ["sales", "answers", "orders", "words", "search", "topics", "goods", "users", "catalog", "learning"]
 WRITES_WHEN_PLANNED = {"typed_snapshot_sink", "text_sink", "sequence_file_sink", "compact_table", "shared_result_reports", "preview_sink", "word_count", "search_log_reports"}
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import duck_for, duck_rows, spark_rows
-from rivulet.plans import answers, goods, sales, topics, users, words
+from rivulet.plans import answers, goods, learning, sales, topics, users, words
 from rivulet.plans import orders as order_plans
-from rivulet.streaming import event_windows, jobs, joins, live, order_reviews, running
+from rivulet.streaming import event_windows, histories, jobs, joins, live, order_reviews, running
 from rivulet.streaming.runner import folder_stream, latest_snapshot, table_stream
 from rivulet.tables import read_table
 
@@ -225,6 +225,10 @@ LIVE_JOBS = {
     "count_window_tumbling": order_plans,
     "count_window_sliding": order_plans,
     "retract_changelog": users,
+    "user_sessions": users,
+    "user_profile_history": users,
+    "mistake_book": learning,
+    "topic_coverage": topics,
 }
 
 
@@ -412,3 +416,47 @@ def test_running_results_do_not_depend_on_batches_and_restarts(spark, sf001, run
         job(folder_stream(spark, src, rows.schema), out, ckpt)
     want = batch_form(spark, sf001)
     assert spark_rows(spark.read.parquet(f"{out}/{folder}").select(*want.columns)) == spark_rows(want)
+
+
+@pytest.mark.parametrize(
+    "table,time,job,read,batch_form",
+    [
+        ("user_events", "received_at", histories.session_stream, histories.read_sessions, users.user_sessions),
+        ("user_profiles", "updated_at", histories.profile_history_stream, histories.read_profile_history, users.user_profile_history),
+        ("answer_feed", "timestamp", histories.mistake_book_stream, histories.read_mistake_book, learning.mistake_book),
+    ],
+)
+def test_kept_tables_do_not_depend_on_batches_and_restarts(spark, sf001, run_dir, table, time, job, read, batch_form):
+    rows = read_table(spark, sf001, table)
+    src, out, ckpt = (os.path.join(run_dir, n) for n in ("src", "out", "ckpt"))
+    for part in _halves(rows, time):
+        _split_into_files(part, src, time, 2)
+        job(folder_stream(spark, src, rows.schema), out, ckpt)
+    assert spark_rows(read(spark, out)) == spark_rows(batch_form(spark, sf001))
+
+
+def test_a_missing_record_joins_its_neighbours_when_it_arrives(spark, run_dir):
+    """Records made up for the test."""
+    schema = "topic string, partition int, offset bigint, timestamp timestamp"
+    at = lambda n: dt.datetime(2026, 1, 1, 0, n)
+    src, out, ckpt = (os.path.join(run_dir, n) for n in ("src", "out", "ckpt"))
+    found = []
+    for offsets in ([1, 2, 4, 4, 9], [3, 2], [10]):
+        rows = spark.createDataFrame([("t", 0, n, at(n)) for n in offsets], schema)
+        rows.coalesce(1).write.mode("append").parquet(src)
+        histories.coverage_stream(folder_stream(spark, src, rows.schema), out, ckpt)
+        ranges = histories.read_coverage(spark, out).orderBy("first_offset").collect()
+        found.append([(r["first_offset"], r["last_offset"], r["records"], r["repeats"]) for r in ranges])
+    assert found == [[(1, 2, 2, 0), (4, 4, 1, 1), (9, 9, 1, 0)], [(1, 4, 4, 2), (9, 9, 1, 0)], [(1, 4, 4, 2), (9, 10, 2, 0)]]
+
+
+def test_visits_end_only_after_more_than_the_pause(spark, run_dir):
+    """Events made up for the test: pauses of exactly and of just over half an hour."""
+    at = lambda minutes, seconds=0: dt.datetime(2026, 1, 1) + dt.timedelta(minutes=minutes, seconds=seconds)
+    times = [("u", at(0)), ("u", at(30)), ("u", at(60, 1)), ("v", at(61)), ("v", at(200))]
+    rows = spark.createDataFrame([(u, None, "view", 1, t) for u, t in times], histories.EVENT_SCHEMA)
+    rows.coalesce(1).write.parquet(f"{run_dir}/src")
+    histories.session_stream(folder_stream(spark, f"{run_dir}/src", rows.schema), f"{run_dir}/out", f"{run_dir}/ckpt")
+    ended = spark.read.parquet(f"{run_dir}/out/sessions").orderBy("session_start").collect()
+    assert [(r["user_id"], r["events"]) for r in ended] == [("u", 2), ("u", 1), ("v", 1)]
+    assert histories.read_sessions(spark, f"{run_dir}/out").count() == 4
