@@ -222,11 +222,34 @@ def test_copies_do_not_hide_nearer_vectors():
     vectors = np.repeat(rng.normal(size=(1, 16)), 2506, axis=0)  # 2,500 copies, then six vectors that are closer to each other
     vectors[2500:] += 1e-4 * rng.normal(size=16) + 1e-6 * rng.normal(size=(6, 16))
     ids = np.arange(2506)
-    (_, found, _), (_, copies, _) = neighbours.search_file((ids[[2500, 7]], vectors[[2500, 7]]), (ids, vectors))
+    pivots = neighbours.spread_pivots(rng.normal(size=(1000, 16)))
+    (_, found, _), (_, copies, _) = neighbours.search_block((ids[[2500, 7]], vectors[[2500, 7]]), (ids, vectors), pivots)
     assert set(found.tolist()) == {2501, 2502, 2503, 2504, 2505}
     assert copies.tolist() == [0, 1, 2, 3, 4]
 
 
+def test_footrule_decides_what_is_measured():
+    """In 64 random dimensions, with near copies of one vector as a third of the rows, a tenth of the other rows is enough."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(6000, 64))
+    vectors[:2000] = vectors[0] + 0.05 * rng.normal(size=(2000, 64))
+    ids, asked = np.arange(6000), np.arange(0, 6000, 60)
+    pivots = neighbours.spread_pivots(vectors[rng.permutation(6000)[:3000]])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for query_id, found, _ in neighbours.search_block((asked, vectors[asked]), (ids, vectors), pivots):
+        scores = unit @ unit[query_id]
+        scores[query_id] = -9
+        hits += len(set(np.argsort(-scores)[:5].tolist()) & set(found.tolist()))
+    assert hits >= 0.9 * 5 * len(asked)
+
+
+def test_vectors_meet_those_of_their_own_length(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (50, [1.0]), (51, [2.0]), (52, [-1.0])]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    assert [(r.query_id, r.vec_id) for r in found.orderBy("query_id", "rank").collect()] == [(0, 1), (50, 51), (50, 52)]
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(i, [1.0, float(i)]) for i in (0, 1, 2)], "vec_id bigint, embedding array<float>")
     assert [(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(few).orderBy("rank").collect()] == [(0, 1), (0, 2)]
