@@ -25,6 +25,7 @@ UNKNOWN = "und"
 LENGTHS = (3, 5)  # bytes of an n-gram
 SLOT_BITS = 20
 FIT_DOCUMENTS = 6_000  # labelled documents to learn from, per language
+HASH_RANGE = 1 << 60  # fine enough for a language of any size
 GRAMS = 20_000  # most frequent n-grams of a language that enter the filter
 TYPICAL = 0.5  # of the n-gram's share in the language where it is most frequent
 BYTES_AT_ONCE = 1 << 20
@@ -106,6 +107,11 @@ class LanguageFilter:
         return [self.languages[b] for b in best], score
 
 
+def learnt_share(documents: int) -> int:
+    """How much of HASH_RANGE picks about FIT_DOCUMENTS of so many documents."""
+    return HASH_RANGE * min(FIT_DOCUMENTS, documents) // documents
+
+
 def learn_languages(docs: DataFrame) -> LanguageFilter | None:
     """Learn from text and lang of about FIT_DOCUMENTS documents of each language; None without any.
 
@@ -118,8 +124,8 @@ def learn_languages(docs: DataFrame) -> LanguageFilter | None:
     languages = sorted(counts, key=lambda name: (-counts[name], name))
     if not languages:
         return None
-    rate = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, int(min(1, FIT_DOCUMENTS / n) * 1000_000))])
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1000_000)) < F.element_at(rate, F.col("lang")))
+    share = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, learnt_share(n))])
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)) < F.element_at(share, F.col("lang")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -134,27 +134,28 @@ def fingerprint_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprint every text, its half-edited version, and compare it with both that and the next text.
 
     The next text is that of the next larger doc_id, after the last the first;
-    rows that share a doc_id follow each other by text.  A null text counts as
-    empty.  Texts are dealt out by ranges of doc_id, and each range also gets
+    rows that share a doc_id follow each other by text, and rows without one come
+    first.  A null text counts as empty.  Texts are dealt out by ranges of doc_id, and each range also gets
     the first text of the next one.  Only doc_id and text are read.
     """
     spark = docs.sparkSession
     ship_package(spark)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = docs.select("doc_id").where("doc_id is not null").repartitionByRange(ranges, "doc_id")
-    lowest = ids.groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("doc_id")).collect()  # a row per range
-    shared = spark.sparkContext.broadcast(np.array(sorted(r["doc_id"] for r in lowest), np.int64))
+    place = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63)))
+    places = docs.select(place.alias("place")).repartitionByRange(ranges, "place")
+    lowest = places.groupBy(F.spark_partition_id()).agg(F.min("place").alias("place")).collect()  # a row per range
+    shared = spark.sparkContext.broadcast(np.array(sorted(r["place"] for r in lowest), np.int64))
     ranges = max(1, len(lowest))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lowest = shared.value
         for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            part = np.searchsorted(lowest, ids, side="right") - 1
-            opening = np.flatnonzero(lowest[part] == ids)
+            places = batch["place"].to_numpy()
+            part = np.searchsorted(lowest, places, side="right") - 1
+            opening = np.flatnonzero(lowest[part] == places)
             names = ["part", "closing", "doc_id", "text"]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part, pa.int32()), pa.array(np.zeros(len(ids), bool)), batch["doc_id"], batch["text"]], names
+                [pa.array(part, pa.int32()), pa.array(np.zeros(len(places), bool)), batch["doc_id"], batch["text"]], names
             )
             again = batch.take(pa.array(opening))
             before = pa.array((part[opening] - 1) % len(lowest), pa.int32())
@@ -179,7 +180,7 @@ def fingerprint_with_next(docs: DataFrame) -> DataFrame:
         if len(ids) > 1:
             yield _compared(ids, texts)
 
-    dealt = docs.select("doc_id", "text").where("doc_id is not null")
+    dealt = docs.select(place.alias("place"), "doc_id", "text")
     dealt = dealt.mapInArrow(deal, "part int, closing boolean, doc_id bigint, text string")
     return (
         dealt.repartitionById(ranges, "part")

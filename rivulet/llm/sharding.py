@@ -9,7 +9,7 @@ copies weigh more than a tenth of a shard is dealt out in several items.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.ordering import running_total_before
@@ -20,19 +20,15 @@ LARGEST_ITEM = 0.1  # of a shard's bytes
 TEXT_KEY = ("text_hash", "text_crc32", "text_bytes")
 
 
-def as_number(name: str) -> Column:
-    """The first six bytes of a string column as a number that sorts like the string; -1 for null."""
-    first = F.substring(F.rpad(F.hex(F.encode(F.col(name), "UTF-8")), 12, "0"), 1, 12)
-    return F.coalesce(F.conv(first, 16, 10).cast("double"), F.lit(-1.0))
+DIMENSIONS = ["dim_length", "dim_lang", "dim_source"]
 
 
-def dimensions() -> dict[str, Column]:
-    """The metadata that the tree can split on, as numbers."""
-    return {
-        "dim_length": F.log2(F.col("text_bytes") + 1.0),
-        "dim_lang": as_number("lang"),
-        "dim_source": as_number("source"),
-    }
+def with_place(rows: DataFrame, name: str) -> DataFrame:
+    """Replace a string column by ``dim_<name>``: the place of its value among all values, null first."""
+    values = rows.select(name).distinct().withColumn("_one", F.lit(1))
+    places = running_total_before(values, [], [name], "_one", "_place")
+    places = places.select(F.col(name).alias("_value"), F.col("_place").cast("double").alias(f"dim_{name}"))
+    return rows.join(places, F.col(name).eqNullSafe(F.col("_value"))).drop("_value", name)
 
 
 def _split_level(items: DataFrame, dims: list[str]) -> DataFrame:
@@ -74,7 +70,8 @@ def kd_tree_shards(docs: DataFrame, target_bytes: int | None = None, shards: int
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.octet_length(text).cast("bigint").alias("text_bytes"),
     ).withColumn("size", F.col("text_bytes") + 1)
-    rows = written(rows, "document-sizes")
+    rows = written(rows, "document-sizes").withColumn("dim_length", F.log2(F.col("text_bytes") + 1.0))
+    rows = with_place(with_place(rows, "lang"), "source")
     if shards is None:
         total = rows.agg(F.sum("size")).first()[0] or 0
         shards = max(1, round(total / target_bytes))
@@ -89,11 +86,11 @@ def kd_tree_shards(docs: DataFrame, target_bytes: int | None = None, shards: int
     rows = rows.join(F.broadcast(heavy), list(TEXT_KEY), "left").withColumn("piece", piece).drop("pieces")
     # Copies may differ in metadata; the least value of each dimension stands for all of them.
     items = rows.groupBy(*TEXT_KEY, "piece").agg(
-        F.sum("size").alias("weight"), *[F.min(how).alias(name) for name, how in dimensions().items()]
+        F.sum("size").alias("weight"), *[F.min(name).alias(name) for name in DIMENSIONS]
     )
     items = items.withColumns({"first_leaf": F.lit(0).cast("bigint"), "leaves": F.lit(shards).cast("bigint")})
     for _ in range((shards - 1).bit_length()):
-        items = _split_level(items, list(dimensions()))
+        items = _split_level(items, DIMENSIONS)
     dealt = rows.join(items.select(*TEXT_KEY, "piece", F.col("first_leaf").cast("int").alias("shard")), [*TEXT_KEY, "piece"])
     dealt = dealt.select("doc_id", "size", "text_crc32", "shard", F.lit(1).alias("_one"))
     return running_total_before(dealt, ["shard"], ["doc_id"], "_one", "slot").drop("_one")

@@ -123,6 +123,12 @@ def test_languages_are_learnt_from_scattered_documents(spark):
     assert languages.learn_languages(table).predict(texts)[0] == ["en", "de"]
 
 
+def test_a_language_of_any_size_teaches():
+    for documents in (1, languages.FIT_DOCUMENTS, 10**10, 10**13):
+        learnt = languages.learnt_share(documents) / languages.HASH_RANGE * documents
+        assert learnt == pytest.approx(min(documents, languages.FIT_DOCUMENTS), rel=0.01)
+
+
 def test_toxicity_does_not_hold_groups_against_a_text(spark, docs, empty):
     rows, labels = [], []
     for i in range(300):  # made-up comments: insults mostly aim at one group, which is also named neutrally
@@ -164,6 +170,12 @@ def simple_fingerprint(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_shards_are_cut_between_sources_with_one_beginning(spark):
+    rows = [(i, f"text number {i:04d}", "en", f"common_crawl_{2023 + i % 2}", 0, "", 0) for i in range(400)]
+    found = sharding.kd_tree_shards(spark.createDataFrame(rows, SCHEMA), shards=2).collect()
+    assert len({(r.shard, r.doc_id % 2) for r in found}) == 2
+
+
 def test_near_duplicates_equal_brute_force(spark, docs, empty):
     found = by_id(simhash.near_duplicates(docs))
     prints = [simple_fingerprint(t) for t in odd_texts()]
@@ -312,3 +324,11 @@ def test_phrase_fingerprints(spark, docs, empty):
     rows = phrases.sketch([a, a[:9000] + b[:9000], b, "zz " + a])
     near = phrases.likeness(rows[[0, 0, 0]], rows[1:])
     assert near[2] > 0.9 > near[0] > near[1]
+
+
+def test_phrase_fingerprints_of_rows_without_an_id(spark):
+    rows = [(None, "b c"), (3, "d e f"), (None, "a b"), (1, "g h")]
+    found = phrases.fingerprint_with_next(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    digest = lambda a, b: hashlib.sha256(phrases.edited_text(a, b).encode()).hexdigest()
+    wanted = [(None, digest("a b", "b c")), (None, digest("b c", "g h")), (1, digest("g h", "d e f")), (3, digest("d e f", "a b"))]
+    assert Counter((r.doc_id, r.edited_sha256) for r in found) == Counter(wanted)
