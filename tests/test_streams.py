@@ -18,7 +18,7 @@ from conftest import duck_for, duck_rows, spark_rows
 from rivulet.plans import answers, goods, learning, sales, topics, users, words
 from rivulet.plans import orders as order_plans
 from rivulet.streaming import event_windows, histories, jobs, joins, live, order_reviews, running
-from rivulet.streaming.runner import folder_stream, latest_snapshot, table_stream
+from rivulet.streaming.runner import folder_stream, latest_snapshot, run_stream, snapshot_writer, table_stream
 from rivulet.tables import read_table
 
 
@@ -460,3 +460,18 @@ def test_visits_end_only_after_more_than_the_pause(spark, run_dir):
     ended = spark.read.parquet(f"{run_dir}/out/sessions").orderBy("session_start").collect()
     assert [(r["user_id"], r["events"]) for r in ended] == [("u", 2), ("u", 1), ("v", 1)]
     assert histories.read_sessions(spark, f"{run_dir}/out").count() == 4
+
+
+def test_later_arrivals_never_get_an_earlier_stamp(spark, sf001, run_dir):
+    items = goods.items(spark, sf001).select("item_id", "goods_id", "count", "event_ms")
+    src, out, ckpt = (os.path.join(run_dir, n) for n in ("src", "out", "ckpt"))
+    started = dt.datetime.now(dt.timezone.utc).timestamp()
+    for part in _halves(items, "event_ms"):
+        part.coalesce(1).write.mode("append").parquet(src)
+        stamped = goods.stamp_ingestion(folder_stream(spark, src, items.schema))
+        run_stream(stamped, ckpt, snapshot_writer(out))
+    found = spark.read.parquet(out)
+    assert spark_rows(found.select(*items.columns)) == spark_rows(items)
+    stamp = F.unix_micros("ingest_ts") / 1e6
+    first, second = found.groupBy("batch").agg(F.min(stamp), F.max(stamp)).orderBy("batch").collect()
+    assert started - 1 <= first[1] <= first[2] <= second[1] <= second[2] <= dt.datetime.now(dt.timezone.utc).timestamp()
