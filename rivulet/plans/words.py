@@ -57,22 +57,27 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_count_lines(spark, path).select(part(1).alias("word"), part(2).cast("bigint").alias("count"))
 
 
-def count_words_and_symbols(lines: DataFrame, symbols: list[str] = SYMBOL_TOKENS) -> DataFrame:
+def symbol_table(spark: SparkSession, symbols: list[str] = SYMBOL_TOKENS) -> DataFrame:
+    """The tokens that count as symbols, as a table with the column ``word``."""
+    return spark.range(1).select(F.explode(F.lit(symbols)).alias("word"))
+
+
+def count_words_and_symbols(lines: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
     """Word counts of non-blank lines split on white space, plus a null-word row counting symbols.
 
-    Symbol tokens are folded into the null key of the same aggregate, so the
-    symbol total is counted in the same pass; a global aggregate over the
-    counted table guarantees the row exists even with no symbols.
+    ``symbols`` lists the tokens to leave out of the words in its column
+    ``word``; it can be any table, and Spark broadcasts it only if it is small.
+    It meets the counted words rather than the tokens, so each word is looked up
+    once.  The symbol row exists even with no symbols.
     """
-    tokens = lines.where(is_non_blank("line")).select(F.explode(split_on_whitespace("line")).alias("token"))
-    key = F.when(F.col("token").isin(*symbols), F.lit(None)).otherwise(F.col("token"))
-    counts = tokens.groupBy(key.alias("word")).agg(F.count(F.lit(1)).alias("count"))
-    words = counts.where(F.col("word").isNotNull())
-    symbol_total = counts.agg(
+    listed = symbols if symbols is not None else symbol_table(lines.sparkSession)
+    tokens = lines.where(is_non_blank("line")).select(F.explode(split_on_whitespace("line")).alias("word"))
+    counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    symbol_total = counts.join(listed, "word", "left_semi").agg(
         F.lit(None).cast("string").alias("word"),
-        F.coalesce(F.sum(F.when(F.col("word").isNull(), F.col("count"))), F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("count"),
     )
-    return words.unionByName(symbol_total)
+    return counts.join(listed, "word", "left_anti").unionByName(symbol_total)
 
 
 def word_count_with_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -286,3 +286,11 @@ def test_review_latency_on_tables(spark, sf001):
             rank = math.ceil(p * n) - 1
             window = values[max(0, rank - 1) : rank + 2]
             assert g[col] in window
+
+
+def test_symbols_come_from_a_table(spark):
+    """A rule table with a repeated and a null entry."""
+    lines = spark.createDataFrame([("a b a ,",), ("b c",)], "line string")
+    rules = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "word string")
+    got = {r["word"]: r["count"] for r in words.count_words_and_symbols(lines, rules).collect()}
+    assert got == {"b": 2, ",": 1, None: 3}
