@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rivulet.operators.intervals import ranges_of
 from rivulet.operators.relational import top_k
+from rivulet.operators.sequencing import running_sum
 from rivulet.plans.answers import is_json_object
 from rivulet.sources.broker import of_topic, record_line
 from rivulet.tables import read_table
@@ -52,14 +53,18 @@ def _call_parts(value: Column) -> Column:
     return F.split(value, ",")
 
 
-def parse_calls(records: DataFrame) -> DataFrame:
-    """Typed calls from valid call lines (six or more fields, time and duration integral)."""
-    p = records.select("partition", "offset", _call_parts(F.col("value")).alias("f"))
+def parse_calls(records: DataFrame, *keep: str) -> DataFrame:
+    """Typed calls from valid call lines (six or more fields, time and duration integral).
+
+    ``keep`` names further columns of the records to keep.
+    """
+    p = records.select("partition", "offset", *keep, _call_parts(F.col("value")).alias("f"))
     t, d = F.get("f", 4).try_cast("bigint"), F.get("f", 5).try_cast("bigint")
     valid = p.where((F.size("f") >= 6) & t.isNotNull() & d.isNotNull())
     return valid.select(
         "partition",
         "offset",
+        *keep,
         *[F.get("f", i).alias(n) for i, n in enumerate(CALL_FIELDS[:4])],
         t.alias("call_time_ms"),
         d.alias("duration_ms"),
@@ -137,6 +142,51 @@ def cumulative_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls_per_station(of_topic(topic_records(spark, data_dir), CALLS_TOPIC))
 
 
+# ---------------------------------------------------------------------------
+# Outages
+
+LEAST_FAILURES = 5
+# Calls of a station in a row: the place of the first and how many of them failed, 0 for one successful call.
+OUTCOME_SCHEMA = "station_id string, at timestamp, partition int, offset bigint, failed bigint"
+OUTAGE_SCHEMA = (
+    "partition int, offset bigint, station_id string, started_at timestamp, failed_calls bigint, recovered_at timestamp"
+)
+TEN_MINUTES_US = 600_000_000
+
+
+def call_outcomes(records: DataFrame) -> DataFrame:
+    """Every valid call of the call topic, once, in the form of ``OUTCOME_SCHEMA``."""
+    calls = parse_calls(of_topic(records, CALLS_TOPIC), "timestamp")
+    failed = F.when(F.col("status") == "success", 0).otherwise(1).cast("bigint")
+    return calls.select("station_id", F.col("timestamp").alias("at"), "partition", "offset", failed.alias("failed"))
+
+
+def number_runs(outcomes: DataFrame) -> DataFrame:
+    """Add ``run``, the successful calls that the station had before: failures in a row and the success after them share it."""
+    ok = (F.col("failed") == 0).cast("int")
+    rows = outcomes.withColumns({"at_us": F.unix_micros("at"), "ok": ok})
+    rows = running_sum(rows, ["station_id"], ["at_us", "partition", "offset"], "ok", "run", chunk_width=TEN_MINUTES_US)
+    return rows.withColumn("run", F.col("run") - F.col("ok")).drop("at_us", "ok")
+
+
+def outages(numbered: DataFrame, least: int = LEAST_FAILURES) -> DataFrame:
+    """Runs of at least ``least`` failed calls, with the time of the successful call that ended each."""
+    failed = F.col("failed") > 0
+    runs = numbered.groupBy("station_id", "run").agg(
+        F.min(F.when(failed, F.struct("at", "partition", "offset"))).alias("first"),
+        F.sum("failed").alias("failed_calls"),
+        F.max(F.when(~failed, F.col("at"))).alias("recovered_at"),
+    )
+    return runs.where(F.col("failed_calls") >= least).select(
+        "first.partition", "first.offset", "station_id", F.col("first.at").alias("started_at"), "failed_calls", "recovered_at"
+    )
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose calls failed several times in a row, and when each recovered."""
+    return outages(number_runs(call_outcomes(topic_records(spark, data_dir))))
+
+
 # ---------------------------------------------------------------------------
 # Coverage
 
@@ -338,3 +388,21 @@ SELECT station_id, make_timestamp((t - (t % 3600000)) * 1000) AS hour_start, COU
        AVG(d) FILTER (WHERE status = 'success') AS avg_talk_ms
 FROM v WHERE t IS NOT NULL AND d IS NOT NULL GROUP BY station_id, t - (t % 3600000)
 """
+
+
+STATION_OUTAGES_SQL = f"""
+WITH r AS ({_TOPIC_SQL.format(topic=CALLS_TOPIC)}), p AS (
+  SELECT "partition", "offset", "timestamp" AS t, string_split(value, ',') AS f FROM r WHERE value IS NOT NULL
+), v AS (
+  SELECT "partition", "offset", t, f[1] AS station_id, f[4] = 'success' AS ok FROM p
+  WHERE len(f) >= 6 AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL AND TRY_CAST(f[6] AS BIGINT) IS NOT NULL
+), n AS (
+  SELECT *, COUNT(*) FILTER (ok) OVER w - CAST(ok AS INTEGER) AS run
+  FROM v WINDOW w AS (PARTITION BY station_id ORDER BY t, "partition", "offset")
+)
+SELECT arg_min("partition", (t, "partition", "offset")) FILTER (NOT ok) AS "partition",
+       arg_min("offset", (t, "partition", "offset")) FILTER (NOT ok) AS "offset",
+       station_id, MIN(t) FILTER (NOT ok) AS started_at, COUNT(*) FILTER (NOT ok) AS failed_calls,
+       MIN(t) FILTER (ok) AS recovered_at
+FROM n GROUP BY station_id, run HAVING COUNT(*) FILTER (NOT ok) >= 5
+"""

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from rivulet.plans import orders, topics, users
 from rivulet.session import run_folder
-from rivulet.streaming import event_windows, histories, jobs, joins, order_reviews, running
+from rivulet.streaming import event_windows, histories, jobs, joins, order_reviews, outages, running
 from rivulet.streaming.runner import all_batches, latest_snapshot, table_stream
 
 
@@ -177,6 +177,11 @@ def mistake_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.read_mistake_book(spark, _run(spark, data_dir, histories.mistake_book_stream, "answer_feed"))
 
 
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose calls failed several times in a row, outages still under way at the end included."""
+    return outages.read_outages(spark, _run(spark, data_dir, outages.outage_stream, "topic_records", files_at_once=None))
+
+
 def topic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which offsets of all topics have arrived."""
     streams = [table_stream(spark, data_dir, name).select(*topics.RANGE_INPUT) for name in topics.TOPIC_TABLES]

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from conftest import duck_for, duck_rows, spark_rows
 from rivulet.plans import answers, goods, learning, sales, topics, users, words
 from rivulet.plans import orders as order_plans
-from rivulet.streaming import event_windows, histories, jobs, joins, live, order_reviews, running
+from rivulet.sources.broker import RECORD_SCHEMA
+from rivulet.streaming import event_windows, histories, jobs, joins, live, order_reviews, outages, running
 from rivulet.streaming.runner import folder_stream, latest_snapshot, run_stream, snapshot_writer, table_stream
 from rivulet.tables import read_table
 
@@ -229,6 +230,7 @@ LIVE_JOBS = {
     "user_profile_history": users,
     "mistake_book": learning,
     "topic_coverage": topics,
+    "station_outages": topics,
 }
 
 
@@ -424,6 +426,7 @@ def test_running_results_do_not_depend_on_batches_and_restarts(spark, sf001, run
         ("user_events", "received_at", histories.session_stream, histories.read_sessions, users.user_sessions),
         ("user_profiles", "updated_at", histories.profile_history_stream, histories.read_profile_history, users.user_profile_history),
         ("answer_feed", "timestamp", histories.mistake_book_stream, histories.read_mistake_book, learning.mistake_book),
+        ("topic_records", "timestamp", outages.outage_stream, outages.read_outages, topics.station_outages),
     ],
 )
 def test_kept_tables_do_not_depend_on_batches_and_restarts(spark, sf001, run_dir, table, time, job, read, batch_form):
@@ -475,3 +478,25 @@ def test_later_arrivals_never_get_an_earlier_stamp(spark, sf001, run_dir):
     stamp = F.unix_micros("ingest_ts") / 1e6
     first, second = found.groupBy("batch").agg(F.min(stamp), F.max(stamp)).orderBy("batch").collect()
     assert started - 1 <= first[1] <= first[2] <= second[1] <= second[2] <= dt.datetime.now(dt.timezone.utc).timestamp()
+
+
+def test_an_outage_is_reported_before_it_ends_and_completed_once(spark, run_dir):
+    """Call records made up for the test: the fourth comes late, the second is sent again in every batch."""
+    at = lambda minute: dt.datetime(2026, 1, 1, 1, minute)
+    call = lambda n, status, station="s": ("station_calls", 0, n, None, f"{station},1,2,{status},5,0", at(n))
+    src, out, ckpt = (os.path.join(run_dir, n) for n in ("src", "out", "ckpt"))
+    batches = [
+        [call(0, "success"), *[call(n, "busy") for n in (1, 2, 3, 5)], call(6, "busy", "t")],
+        [call(2, "busy"), call(4, "Success")],
+        [call(2, "busy"), call(30, "fail")],
+        [call(2, "busy"), call(31, "success"), ("station_calls", 0, 32, None, "s,no call", at(32))],
+        [call(50, "success"), call(7, "success")],
+    ]
+    seen = []
+    for rows in batches:
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        outages.outage_stream(folder_stream(spark, src, RECORD_SCHEMA), out, ckpt)
+        seen.append([(r["offset"], r["station_id"], r["failed_calls"], r["recovered_at"]) for r in outages.read_outages(spark, out).collect()])
+    ended = [(1, "s", 6, at(31))]
+    assert seen == [[], [(1, "s", 5, None)], [(1, "s", 6, None)], ended, ended]
+    assert spark.read.parquet(f"{out}/calls").where("batch = 4").count() == 2
