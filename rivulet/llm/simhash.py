@@ -1,20 +1,23 @@
 """Find near-duplicate documents by SimHash fingerprints and a self-join of their binary trie.
 
-A fingerprint has 64 bits.  If two differ in at most k bits, one of k + 1 fixed
-blocks of bits is equal in both.  Rotated so that this block comes first, both
-lie in one subtree of the binary trie of all fingerprints, so subtrees are joined
-with themselves independently.  The join walks down pairs of nodes together, adds
+A fingerprint has 64 bits.  If two differ in at most k bits, m of k + m fixed blocks
+of bits are equal in both.  Rearranged so that these blocks come first, both lie in
+one subtree of the binary trie of all fingerprints, so subtrees are joined with
+themselves independently.  The more fingerprints there are, the more blocks must be
+equal, which keeps subtrees small.  The join walks down pairs of nodes together, adds
 up the bits in which they differ and drops a pair as soon as it exceeds k.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
@@ -110,41 +113,76 @@ class TrieJoin:
             depth += 1
 
 
+def arrangements(rows: int, most_bits: int) -> list[tuple[int, list[tuple[int, int]]]]:
+    """Orders of the bits in which any two near fingerprints share a beginning: its length, and blocks of (first bit, bits).
+
+    Every order needs a copy of each row, and so does every part of a subtree
+    of over SUBTREE_ROWS; the number of equal blocks is the one with the fewest copies.
+    """
+
+    def copies(equal: int) -> float:
+        subtree = rows / 2 ** (64 * equal / (most_bits + equal))
+        return math.comb(most_bits + equal, equal) * max(1.0, subtree / SUBTREE_ROWS)
+
+    equal = min(range(1, 5), key=copies)
+    count = most_bits + equal
+    edges = [64 * b // count for b in range(count + 1)]
+    blocks = [(low, high - low) for low, high in zip(edges, edges[1:])]
+    found = []
+    for first in itertools.combinations(blocks, equal):
+        found.append((sum(bits for _, bits in first), [*first, *[b for b in blocks if b not in first]]))
+    return found
+
+
+def _arranged(order: list[tuple[int, int]]) -> Column:
+    """The fingerprint ``fp`` with its blocks, counted from the highest bit, in ``order``."""
+    key, at = F.lit(0).cast("bigint"), 0
+    for low, bits in order:
+        key = key.bitwiseOR(F.shiftleft(F.shiftrightunsigned(F.shiftleft("fp", low), 64 - bits), 64 - at - bits))
+        at += bits
+    return key
+
+
+def _restored(keys: np.ndarray, order: list[tuple[int, int]]) -> np.ndarray:
+    """The fingerprints that ``_arranged`` turned into ``keys``."""
+    found, at = np.zeros_like(keys), 0
+    for low, bits in order:
+        block = (keys << np.uint64(at)) >> np.uint64(64 - bits)
+        found |= block << np.uint64(64 - low - bits)
+        at += bits
+    return found
+
+
 def _links(prints: DataFrame, most_bits: int) -> DataFrame:
     """Links between distinct fingerprints that connect all those within ``most_bits``."""
-    blocks = most_bits + 1
-    shifts = [64 * b // blocks for b in range(blocks + 1)]
-    rotated = [
-        F.struct(
-            F.lit(b).alias("block"),
-            (F.shiftleft("fp", s).bitwiseOR(F.shiftrightunsigned("fp", 64 - s)) if s else F.col("fp")).alias("key"),
-            F.shiftrightunsigned(F.shiftleft("fp", s), 64 - (shifts[b + 1] - s)).alias("value"),
-        )
-        for b, s in enumerate(shifts[:-1])
+    orders = arrangements(prints.count(), most_bits)
+    arranged = [
+        F.struct(F.lit(i).alias("arrangement"), key.alias("key"), F.shiftrightunsigned(key, 64 - shared).alias("value"))
+        for i, (shared, order) in enumerate(orders)
+        for key in [_arranged(order)]
     ]
-    rows = prints.select("fp", F.explode(F.array(*rotated)).alias("r")).select("fp", "r.*")
+    rows = prints.select("fp", F.explode(F.array(*arranged)).alias("r")).select("fp", "r.*")
     parts = F.ceil(F.count(F.lit(1)) / SUBTREE_ROWS).alias("parts")
-    large = rows.groupBy("block", "value").agg(parts).where("parts > 1")
+    large = rows.groupBy("arrangement", "value").agg(parts).where("parts > 1")
     parts = F.coalesce("parts", F.lit(1))
+    tree = F.xxhash64("arrangement", "value", F.least("own", "other"), F.greatest("own", "other")).alias("tree")
     rows = (
-        rows.join(large, ["block", "value"], "left")
+        rows.join(large, ["arrangement", "value"], "left")
         .withColumn("own", F.pmod(F.xxhash64("fp"), parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
-        .select("block", F.xxhash64("block", "value", F.least("own", "other"), F.greatest("own", "other")).alias("tree"), "key")
+        .select("arrangement", tree, "key")
     )
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [[c.to_numpy() for c in batch.columns] for batch in batches]
         if not columns:
             return
-        block, tree, key = map(np.concatenate, zip(*columns))
-        for b in np.unique(block):
-            mine = block == b
+        arrangement, tree, key = map(np.concatenate, zip(*columns))
+        for i in np.unique(arrangement):
+            mine = arrangement == i
             found = TrieJoin(tree[mine], key[mine].view(np.uint64), most_bits)
             linked = np.flatnonzero(found.root != np.arange(len(found.root)))
-            ends = [found.keys[linked], found.keys[found.root[linked]]]
-            if s := shifts[b]:
-                ends = [(e >> np.uint64(s)) | (e << np.uint64(64 - s)) for e in ends]
+            ends = [_restored(found.keys[at], orders[i][1]) for at in (linked, found.root[linked])]
             yield pa.RecordBatch.from_arrays([pa.array(e.view(np.int64)) for e in ends], ["a", "b"])
 
     return rows.repartition("tree").mapInArrow(join, "a bigint, b bigint")

@@ -83,31 +83,47 @@ class ToxicityModel:
         return score
 
 
-def counterfactuals(features: set[str], groups: Sequence[Sequence[str]]) -> list[set[str]]:
-    """Features of the same text about each other group, for every identity term in it."""
+def counterfactuals(text: str | None, groups: Sequence[Sequence[str]]) -> list[tuple[set[str], set[str]]]:
+    """What changes if the text speaks of another group: features lost and gained, for every term that can stand in.
+
+    A beginning that the replaced term shares with another word of the text stays.
+    """
+    words = set(WORD.findall((text or "").lower()))
+    terms = [(term, group) for group in groups for term in group if term in words]
+    if not terms:
+        return []
+    count = Counter(f for word in words for f in word_features(word))
     found = []
-    for group in groups:
-        for term in [t for t in group if t in features]:
-            rest = features - set(word_features(term))
-            found += [rest | set(word_features(other)) for other in group if other != term]
+    for term, group in terms:
+        own = {f for f in word_features(term) if count[f] == 1}
+        for other in group:
+            if other != term:
+                new = set(word_features(other))
+                found.append((own - new, {f for f in new if not count[f]}))
     return found
 
 
-def fit(rows: list[tuple[set[str], int]], vocabulary: list[str], groups: Sequence[Sequence[str]] = IDENTITY_TERMS) -> ToxicityModel:
-    """Minimise logistic loss, a ridge term and the squared score changes to counterfactuals."""
+Change = tuple[Sequence[str], Sequence[str]]
+
+
+def fit(rows: list[tuple[Sequence[str], int, Sequence[Change]]], vocabulary: list[str], penalty: float = COUNTERFACTUAL) -> ToxicityModel:
+    """Minimise logistic loss, a ridge term and ``penalty`` times the mean squared score change to counterfactuals.
+
+    Each row has a text's features, its label and its ``counterfactuals``.
+    """
     if not rows:
         return ToxicityModel()
     number = {f: i for i, f in enumerate(vocabulary)}
 
-    def sparse(sets: list[tuple[int, set[str], float]]) -> tuple[np.ndarray, ...]:
+    def sparse(sets: list[tuple[int, Sequence[str], float]]) -> tuple[np.ndarray, ...]:
         cells = [(row, number[f], sign) for row, fs, sign in sets for f in fs if f in number]
         return tuple(np.array(c) for c in zip(*cells)) if cells else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
 
-    labels = np.array([label for _, label in rows], float)
-    swaps = [(fs, other) for fs, _ in rows for other in counterfactuals(fs, groups)]
-    row, col, one = sparse([(i, fs, 1.0) for i, (fs, _) in enumerate(rows)])
+    labels = np.array([label for _, label, _ in rows], float)
+    swaps = [change for _, _, changes in rows for change in changes]
+    row, col, one = sparse([(i, fs, 1.0) for i, (fs, _, _) in enumerate(rows)])
     swap_row, swap_col, sign = sparse(
-        [x for i, (fs, other) in enumerate(swaps) for x in ((i, fs - other, 1.0), (i, other - fs, -1.0))]
+        [x for i, (lost, gained) in enumerate(swaps) for x in ((i, lost, 1.0), (i, gained, -1.0))]
     )
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     weights, bias = np.zeros(len(vocabulary)), np.log(share / (1 - share))
@@ -117,7 +133,7 @@ def fit(rows: list[tuple[set[str], int]], vocabulary: list[str], groups: Sequenc
         error = (1 / (1 + np.exp(-margin)) - labels) / len(rows)
         change = np.bincount(swap_row, sign * weights[swap_col], len(swaps)) / max(1, len(swaps))
         gradient = np.bincount(col, one * error[row], len(vocabulary)) + RIDGE * weights / 100
-        gradient += COUNTERFACTUAL * np.bincount(swap_col, sign * change[swap_row], len(vocabulary))
+        gradient += penalty * np.bincount(swap_col, sign * change[swap_row], len(vocabulary))
         gradient = np.append(gradient, error.sum())
         # Adam: features range from very rare to very common, so each needs a step of its own.
         slope, square = 0.9 * slope + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
@@ -126,9 +142,14 @@ def fit(rows: list[tuple[set[str], int]], vocabulary: list[str], groups: Sequenc
     return ToxicityModel({f: float(w) for f, w in zip(vocabulary, weights) if w}, float(bias))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, groups: Sequence[Sequence[str]] = IDENTITY_TERMS) -> ToxicityModel:
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, groups: Sequence[Sequence[str]] = IDENTITY_TERMS, penalty: float = COUNTERFACTUAL
+) -> ToxicityModel:
     """Learn from the texts of about FIT_DOCUMENTS labelled documents.
 
+    Terms of one of the ``groups`` can stand for each other; ``penalty`` weighs how
+    much a score may change when they do.
+
     ``labels`` has doc_id and toxic (0 or 1; null teaches nothing; of several
     labels the highest counts).  Without any labelled text no text is toxic.
     """
@@ -160,11 +181,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, groups: Sequence[Sequence
     def matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = set(vocabulary)
         for batch in batches:
-            found = [sorted(text_features(t) & wanted) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), batch["toxic"]], ["features", "toxic"])
-
-    rows = sample.mapInArrow(matrix, "features array<string>, toxic int").collect()
-    return fit([(set(r["features"]), r["toxic"]) for r in rows], vocabulary, groups)
+            texts = batch["text"].to_pylist()
+            found = [sorted(text_features(t) & wanted) for t in texts]
+            changes = [[[sorted(side & wanted) for side in change] for change in counterfactuals(t, groups)] for t in texts]
+            columns = [pa.array(found, strings), batch["toxic"], pa.array(changes, pa.list_(pa.list_(strings)))]
+            yield pa.RecordBatch.from_arrays(columns, ["features", "toxic", "changes"])
+
+    strings = pa.list_(pa.string())
+    rows = sample.mapInArrow(matrix, "features array<string>, toxic int, changes array<array<array<string>>>").collect()
+    return fit([tuple(r) for r in rows], vocabulary, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -148,6 +148,35 @@ def test_toxicity_does_not_hold_groups_against_a_text(spark, docs, empty):
     assert toxicity.learn_toxicity(empty, labels).scorer()("anything") < 0.5
 
 
+def test_counterfactuals_are_the_features_of_the_swapped_text():
+    """Sentences made up for the test; some words begin like a term."""
+    for text in ("men mention women", "Women and girls", "men menial mental", "boys, men; boys", "a gay christian", "stones", None):
+        found = toxicity.counterfactuals(text, toxicity.IDENTITY_TERMS)
+        words = set(toxicity.WORD.findall((text or "").lower()))
+        swapped = [
+            toxicity.text_features(" ".join(words - {term} | {other}))
+            for group in toxicity.IDENTITY_TERMS for term in group if term in words for other in group if other != term
+        ]
+        assert [toxicity.text_features(text) - lost | gained for lost, gained in found] == swapped
+
+
+def test_the_penalty_spares_neutral_mentions(spark):
+    """Comments made up for the test: every insult is rare and aims at one group, others are named neutrally."""
+    rows, labels = [], []
+    for i in range(600):
+        toxic, insult = i % 3 == 0, "".join(random.Random(i % 97).choices("bdfgkprz", k=9))
+        named = "muslim" if toxic and i % 5 else "christian" if i % 4 else ""
+        rows.append((i, f"{prose(12, i)} {named} {insult if toxic else ''}", "en", "s", 0, "", 0))
+        labels.append((i, int(toxic)))
+    docs, labels = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    neutral = [f"{prose(12, 1000 + i)} muslim" for i in range(200)]
+    flagged = []
+    for penalty in (0.0, toxicity.COUNTERFACTUAL):
+        score = toxicity.learn_toxicity(docs, labels, penalty=penalty).scorer()
+        flagged.append(sum(score(t) >= 0.5 for t in neutral))
+    assert flagged[1] < flagged[0] / 2
+
+
 def test_shards_have_near_equal_bytes_and_keep_copies_together(spark, docs, empty):
     rows = [(i, prose(20 + i % 50, i // 2), ("en", "de")[i % 2], f"s{i % 5}", 0, "", 0) for i in range(1000)]
     found = sharding.kd_tree_shards(spark.createDataFrame(rows, SCHEMA), shards=8).collect()
@@ -203,6 +232,33 @@ def test_trie_join_connects_what_all_pairs_connect():
     assert np.array_equal(home, found.root)
 
 
+@pytest.mark.parametrize("rows", [480, 10**10])
+def test_split_subtrees_lose_no_link(spark, monkeypatch, rows):
+    rng = np.random.default_rng(1)
+    keys = set()
+    for base in rng.integers(0, 1 << 63, 40, np.uint64):
+        for _ in range(12):
+            keys.add(int(base) ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 6), replace=False)))
+    orders = simhash.arrangements(rows, 4)
+    monkeypatch.setattr(simhash, "arrangements", lambda *_: orders)
+    monkeypatch.setattr(simhash, "SUBTREE_ROWS", 5)
+    values = np.array(sorted(keys), np.uint64)
+    prints = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fp bigint")
+    root = {r.node: r.root for r in connected_components(simhash._links(prints, 4)).collect()}
+    near = np.bitwise_count(values[:, None] ^ values) <= 4
+    home = np.arange(len(values))
+    while not np.array_equal(new := np.where(near, home, len(values)).min(axis=1), home):
+        home = new
+    groups = [root.get(int(v), int(v)) for v in values.view(np.int64)]
+    assert len(set(zip(groups, home.tolist()))) == len(set(groups)) == len(set(home.tolist()))
+
+
+def test_fingerprints_are_copied_seldom_at_any_size():
+    for rows, copies in ((10**6, 5), (10**10, 15), (10**12, 35)):
+        orders = simhash.arrangements(rows, 4)
+        assert len(orders) <= copies and all(rows / 2**shared < 2 * simhash.SUBTREE_ROWS for shared, _ in orders)
+
+
 def test_components_of_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20] + [(7, 7)], "a bigint, b bigint")
     found = {r.node: r.root for r in connected_components(links).collect()}
