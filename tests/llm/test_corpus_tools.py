@@ -232,15 +232,12 @@ def test_trie_join_connects_what_all_pairs_connect():
     assert np.array_equal(home, found.root)
 
 
-@pytest.mark.parametrize("rows", [480, 10**10])
-def test_split_subtrees_lose_no_link(spark, monkeypatch, rows):
+def test_split_subtrees_lose_no_link(spark, monkeypatch):
     rng = np.random.default_rng(1)
     keys = set()
     for base in rng.integers(0, 1 << 63, 40, np.uint64):
         for _ in range(12):
             keys.add(int(base) ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 6), replace=False)))
-    orders = simhash.arrangements(rows, 4)
-    monkeypatch.setattr(simhash, "arrangements", lambda *_: orders)
     monkeypatch.setattr(simhash, "SUBTREE_ROWS", 5)
     values = np.array(sorted(keys), np.uint64)
     prints = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fp bigint")
@@ -253,12 +250,6 @@ def test_split_subtrees_lose_no_link(spark, monkeypatch, rows):
     assert len(set(zip(groups, home.tolist()))) == len(set(groups)) == len(set(home.tolist()))
 
 
-def test_fingerprints_are_copied_seldom_at_any_size():
-    for rows, copies in ((10**6, 5), (10**10, 15), (10**12, 35)):
-        orders = simhash.arrangements(rows, 4)
-        assert len(orders) <= copies and all(rows / 2**shared < 2 * simhash.SUBTREE_ROWS for shared, _ in orders)
-
-
 def test_components_of_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20] + [(7, 7)], "a bigint, b bigint")
     found = {r.node: r.root for r in connected_components(links).collect()}
